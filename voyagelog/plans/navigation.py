@@ -75,7 +75,7 @@ SESSION_SUMMARY_SQL = f"""
 WITH {MESSAGES_CTE_SQL}, {SESSION_MSGS_CTE_SQL}
 SELECT session_id, min(guid) AS guid, min(ts_ms) AS start_ts, max(ts_ms) AS end_ts, count(*) AS n_messages,
   count(DISTINCT page_name) AS n_pages, bool_or(coalesce(contains(page_name, 'Confirmation'), false)) AS converted,
-  arg_min(domain, (ts_ms, line)) AS domain
+  (arg_min({{'v': domain}}, (ts_ms, line))).v AS domain
 FROM smsgs GROUP BY session_id
 """
 
@@ -129,7 +129,7 @@ s AS (
   SELECT session_id, min(guid) AS guid,
     arg_max(page_name, (ts_ms, line)) FILTER (WHERE contains(page_name, 'Checkout')) AS last_checkout_page,
     max(ts_ms) FILTER (WHERE contains(page_name, 'Checkout')) AS last_checkout_ts,
-    arg_max(domain, (ts_ms, line)) FILTER (WHERE contains(page_name, 'Checkout')) AS domain,
+    (arg_max({{'v': domain}}, (ts_ms, line)) FILTER (WHERE contains(page_name, 'Checkout'))).v AS domain,
     bool_or(coalesce(contains(page_name, 'Checkout'), false)) AS has_checkout,
     bool_or(coalesce(contains(page_name, 'Confirmation'), false)) AS booked
   FROM m GROUP BY session_id
