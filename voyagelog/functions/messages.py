@@ -49,6 +49,10 @@ class Field:
 FIELDS: dict[str, Field] = {
     "guid": Field("context.user.guid"),
     "tuid": Field("context.user.tuid"),
+    "registered": Field("context.user.registered"),
+    "user_type": Field("context.user.userType"),
+    "ua": Field("context.clientInfo.ua"),
+    "user_agent": Field("context.clientInfo.userAgent"),
     "ip": Field("context.clientInfo.ipAddress"),
     "os": Field("context.clientInfo.os"),
     "bot_raw": Field("context.clientInfo.requestMadeByBot"),
