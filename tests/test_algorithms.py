@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import duck_connection
+from frames import duck_connection
 from voyagelog.plans import identity, models, navigation, traffic
 from voyagelog.plans.traffic import APPROX_DAILY_USERS_EXACT_SQL
 
