@@ -93,11 +93,11 @@ def heavy_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` users with the most messages, with share, bot messages, IPs and sessions."""
     msgs = src.messages(spark, root, ["guid", "bot_raw", "ip", "session_id"], columns=[])
     msgs = msgs.where(F.col("guid").isNotNull())
-    total = msgs.select(F.count(F.lit(1)))
     per = (msgs.groupBy("guid")
            .agg(F.count(F.lit(1)).alias("messages"),
                 F.count_if(F.coalesce(is_bot(F.col("bot_raw")), F.lit(False))).cast("bigint").alias("bot_messages"),
                 F.countDistinct("ip").alias("ips"), F.countDistinct("session_id").alias("sessions")))
+    total = per.select(F.sum("messages"))  # same aggregation: its exchange is reused, no second scan
     top = per.orderBy(F.col("messages").desc(), F.col("guid")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("guid")))
     return top.select(rank.cast("int").alias("rank"), "guid", "messages",
