@@ -97,3 +97,34 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_bounded_per_user_views_limit_before_the_shuffle(spark, sf001):
     plan = _plan(navigation.last_events_per_user(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_positions_and_next_rows_match_brute_force(spark):
+    from voyagelog.operators.ordering import positions, with_next
+
+    # made-up events: one very active key spread over many parts, ties and repeated rows
+    rows = [("hot", t // 3, f"l{t % 7}") for t in range(300)] + [("cold", 5, "a"), ("cold", 5, "a"), ("cold", 1, "z")]
+    df = spark.createDataFrame(rows, "k string, ts_ms bigint, line string")
+    got = positions(df, "k", split_ms=10).orderBy("k", "step")
+    got = with_next(got, "k", "step", ["line"]).orderBy("k", "step").collect()
+    for key in ("hot", "cold"):
+        mine = [r for r in got if r.k == key]
+        want = sorted((t, line) for k, t, line in rows if k == key)
+        assert [r.step for r in mine] == list(range(1, len(want) + 1))
+        assert [(r.ts_ms, r.line) for r in mine] == want
+        assert [r.line_next for r in mine] == [w[1] for w in want[1:]] + [None]
+
+
+def test_following_rows_match_brute_force(spark):
+    from voyagelog.operators.ordering import with_following
+
+    # made-up events: parts with one, two and many rows, ties broken by text
+    rows = [("hot", t, f"l{t % 5}") for t in (0, 10, 11, 25, 26, 27, 40, 41, 60, 99)] + \
+        [("cold", 5, "b"), ("cold", 5, "a")]
+    df = spark.createDataFrame(rows, "k string, ts_ms bigint, line string")
+    got = with_following(df, "k", ["line", "ts_ms"], split_ms=10).collect()
+    for key in ("hot", "cold"):
+        want = sorted((t, line) for k, t, line in rows if k == key)
+        mine = sorted((r for r in got if r.k == key), key=lambda r: (r.ts_ms, r.line))
+        assert [(r.ts_ms_next, r.line_next) for r in mine] == [tuple(w) for w in want[1:]] + [(None, None)]
+        assert [r.line_next2 for r in mine] == [w[1] for w in want[2:]] + [None, None]

@@ -43,7 +43,7 @@ def _token(prefix: str, col: Column) -> Column:
 
 def page_area(page: Column) -> Column:
     """The ``<Area>`` part of ``page.<Area>[.<Step>]`` ('' when absent)."""
-    return F.coalesce(F.split(page, r"\.").getItem(1), F.lit(""))
+    return F.coalesce(F.get(F.split(page, r"\."), 1), F.lit(""))
 
 
 def _classifier(numeric: list[str]) -> Pipeline:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation
+from voyagelog.operators.ordering import positions, with_following
 from voyagelog.operators.paths import join_steps, number_steps
 from voyagelog.session import ensure_checkpoint_dir
 from voyagelog.sources import archive as src
@@ -174,20 +175,22 @@ FROM e GROUP BY page_name
 
 # ------------------------------------------------------------------ transitions
 
-def page_steps(spark: SparkSession, root: str, extra=(), need_guid: bool = False) -> DataFrame:
+def page_steps(spark: SparkSession, root: str, extra=(), need_guid: bool = False,
+               two_ahead: bool = False) -> DataFrame:
     """Session messages with a page name, with the next page and next time in the session.
 
     With ``need_guid`` only messages carrying a user GUID take part in the
-    sequence.
+    sequence. Followers come from :func:`voyagelog.operators.ordering.with_following`,
+    so a very long session is spread over many tasks.
     """
     msgs = session_messages(spark, root, extra, need_page=True)
     if need_guid:
         msgs = msgs.where(F.col("guid").isNotNull())
-    w = Window.partitionBy("session_id").orderBy("ts_ms", "line")
-    return msgs.select("session_id", "ts_ms", "page_name", *extra,
-                       F.lead("page_name").over(w).alias("next_page"),
-                       F.lead("ts_ms").over(w).alias("next_ts"),
-                       F.lead("page_name", 2).over(w).alias("next_page2"))
+    steps = with_following(msgs.select("session_id", "ts_ms", "line", "page_name", *extra), "session_id",
+                           ["page_name", "ts_ms"])
+    return steps.select("session_id", "ts_ms", "page_name", *extra,
+                        F.col("page_name_next").alias("next_page"), F.col("ts_ms_next").alias("next_ts"),
+                        F.col("page_name_next2").alias("next_page2"))
 
 
 def transitions(spark: SparkSession, root: str, need_guid: bool = False) -> DataFrame:
@@ -289,7 +292,7 @@ def approx_dwell_quantiles(spark: SparkSession, root: str, accuracy: int = 1000)
 
 def frequent_page_trigrams(spark: SparkSession, root: str, min_sessions: int = 20) -> DataFrame:
     """Three consecutive page names found in at least ``min_sessions`` sessions."""
-    steps = page_steps(spark, root)
+    steps = page_steps(spark, root, two_ahead=True)
     grams = steps.where(F.col("next_page2").isNotNull()).select(
         "session_id", F.col("page_name").alias("page1"), F.col("next_page").alias("page2"),
         F.col("next_page2").alias("page3"))
@@ -316,8 +319,7 @@ FROM g WHERE page3 IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT session_id
 def ordered_user_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Every user's messages in time order (ties by text) with a 1-based step."""
     msgs = timed_user_messages(spark, root, ["page_name"])
-    return (number_steps(msgs, "guid", ("ts_ms", "line"))
-            .select("guid", F.col("step").cast("bigint"), "ts_ms", "page_name", "line"))
+    return positions(msgs, "guid", name="step").select("guid", "step", "ts_ms", "page_name", "line")
 
 
 ORDERED_USER_TIMELINE_SQL = f"""

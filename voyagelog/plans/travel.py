@@ -179,7 +179,7 @@ def region_search_demand(spark: SparkSession, root: str) -> DataFrame:
     msgs = src.messages(spark, root, ["entity_raw", "action", "guid"], columns=[], distinct_lines=True)
     searches = msgs.where(F.col("action") == "SEARCH").select(
         "guid", search_region(F.col("entity_raw")).alias("region_id"),
-        F.trunc(parse_checkin(listings(F.col("entity_raw"))[0].getField("check_in")), "month")
+        F.trunc(parse_checkin(F.get(listings(F.col("entity_raw")), 0).getField("check_in")), "month")
         .alias("checkin_month")).where(F.col("region_id").isNotNull())
     per = (searches.groupBy("region_id", "checkin_month")
            .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("guid").alias("users")))
@@ -323,7 +323,7 @@ def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
                         columns=[], distinct_lines=True)
     bookings = msgs.where(is_confirmation(F.col("page_name")) & (F.col("domain") == "HOTEL")
                           & F.col("ts_ms").isNotNull())
-    checkin = parse_checkin(listings(F.col("entity_raw"))[0].getField("check_in"))
+    checkin = parse_checkin(F.get(listings(F.col("entity_raw")), 0).getField("check_in"))
     rows = bookings.select(site_id(F.col("site_raw")).alias("site_id"),
                            F.datediff(checkin, utc_day(F.col("ts_ms"))).alias("lead_days"))
     rows = rows.where(F.col("lead_days").isNotNull())
