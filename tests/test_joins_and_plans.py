@@ -104,8 +104,9 @@ def test_positions_and_next_rows_match_brute_force(spark):
 
     # made-up events: one very active key spread over many parts, ties and repeated rows
     rows = [("hot", t // 3, f"l{t % 7}") for t in range(300)] + [("cold", 5, "a"), ("cold", 5, "a"), ("cold", 1, "z")]
-    df = spark.createDataFrame(rows, "k string, ts_ms bigint, line string")
-    got = positions(df, "k", split_ms=10).orderBy("k", "step")
+    df = spark.createDataFrame(rows, "k string, ts_ms bigint, line string").withColumn("one", F.lit(1))
+    got = positions(df, "k", split_ms=10, running={"upto": "one"}).orderBy("k", "step")
+    assert got.where(F.col("upto") != F.col("step")).count() == 0
     got = with_next(got, "k", "step", ["line"]).orderBy("k", "step").collect()
     for key in ("hot", "cold"):
         mine = [r for r in got if r.k == key]

@@ -31,22 +31,35 @@ HOUR_MS = 3_600_000
 
 
 def positions(df: DataFrame, key: str, ts: str = "ts_ms", tiebreak: Sequence[str] = ("line",),
-              name: str = "step", split_ms: int = HOUR_MS) -> DataFrame:
+              name: str = "step", split_ms: int = HOUR_MS, running: dict[str, str] | None = None) -> DataFrame:
     """Add the 1-based position of each row within its key, ordered by ``ts`` then ``tiebreak``.
 
     Rows need non-null ``key`` and ``ts``. Fully identical rows get distinct,
-    interchangeable positions.
+    interchangeable positions. ``running`` maps output names to numeric
+    columns whose running total (up to and including the row) is added the
+    same way: a total inside the hour plus the totals of earlier hours.
     """
+    running = running or {}
     part = F.floor(F.col(ts) / F.lit(split_ms)).cast("bigint")
     local_w = Window.partitionBy(key, "__part").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
+    upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ensure_checkpoint_dir(df.sparkSession)
-    local = df.withColumn("__part", part).withColumn("__local", F.row_number().over(local_w)).checkpoint()
-    sizes = local.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__n"))
+    local = df.withColumn("__part", part).withColumn("__local", F.row_number().over(local_w))
+    for out, col in running.items():
+        local = local.withColumn(f"__run_{out}", F.sum(col).over(upto))
+    local = local.checkpoint()
+    sizes = local.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__n"),
+                                             *[F.sum(col).alias(f"__tot_{out}") for out, col in running.items()])
     earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(key, "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
-    return (local.join(offsets, [key, "__part"])
-            .withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint"))
-            .drop("__part", "__local", "__offset"))
+    offsets = sizes.select(key, "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"),
+                           *[F.coalesce(F.sum(f"__tot_{out}").over(earlier), F.lit(0)).alias(f"__off_{out}")
+                             for out in running])
+    out_df = (local.join(offsets, [key, "__part"])
+              .withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint")))
+    for out in running:
+        out_df = out_df.withColumn(out, F.col(f"__run_{out}") + F.col(f"__off_{out}"))
+    return out_df.drop("__part", "__local", "__offset", *[f"__run_{o}" for o in running],
+                       *[f"__off_{o}" for o in running])
 
 
 def with_next(df: DataFrame, key: str, pos: str, columns: Sequence[str], ahead: int = 1,

@@ -82,16 +82,28 @@ FROM smsgs GROUP BY session_id
 
 
 def gap_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Per-user sessions cut after ``gap_ms`` of inactivity, numbered in time order."""
+    """Per-user sessions cut after ``gap_ms`` of inactivity, numbered in time order.
+
+    A message ends a session when the user's next message is more than
+    ``gap_ms`` later (or there is none). Positions, a running count of
+    confirmation messages and each message's successor come from the
+    hour-split ordering operators, so a very active user is spread over many
+    tasks; only the session-end rows (one per session) are ordered per user.
+    """
     msgs = timed_user_messages(spark, root, ["page_name"], distinct_lines=True)
-    window = F.session_window(F.timestamp_millis("ts_ms"), f"{gap_ms} milliseconds")
-    sessions = (msgs.groupBy("guid", window.alias("w"))
-                .agg(F.min("ts_ms").alias("start_ts"), F.max("ts_ms").alias("end_ts"),
-                     F.count(F.lit(1)).alias("n_messages"),
-                     F.max(is_confirmation(F.col("page_name"))).alias("converted")))
-    numbered = number_steps(sessions, "guid", ("start_ts",), "session_no")
-    return numbered.select("guid", F.col("session_no").cast("bigint"), "start_ts", "end_ts",
-                           "n_messages", "converted")
+    msgs = msgs.select("guid", "ts_ms", "line", is_confirmation(F.col("page_name")).cast("bigint").alias("conf"))
+    steps = positions(msgs, "guid", name="pos", running={"conf_upto": "conf"})
+    steps = with_following(steps, "guid", ["ts_ms"])
+    ends = steps.where(F.col("ts_ms_next").isNull() | (F.col("ts_ms_next") - F.col("ts_ms") > gap_ms))
+    firsts = steps.where(F.col("pos") == 1).select("guid", F.col("ts_ms").alias("first_ts"))
+    w = Window.partitionBy("guid").orderBy("pos")
+    sessions = ends.join(firsts, "guid").select(
+        "guid", F.row_number().over(w).cast("bigint").alias("session_no"),
+        F.coalesce(F.lag("ts_ms_next").over(w), F.col("first_ts")).alias("start_ts"),
+        F.col("ts_ms").alias("end_ts"),
+        (F.col("pos") - F.coalesce(F.lag("pos").over(w), F.lit(0))).alias("n_messages"),
+        (F.col("conf_upto") - F.coalesce(F.lag("conf_upto").over(w), F.lit(0)) > 0).alias("converted"))
+    return sessions
 
 
 GAP_SESSIONS_SQL = f"""
