@@ -31,22 +31,27 @@ HOUR_MS = 3_600_000
 
 
 def positions(df: DataFrame, key: str, ts: str = "ts_ms", tiebreak: Sequence[str] = ("line",),
-              name: str = "step", split_ms: int = HOUR_MS, running: dict[str, str] | None = None) -> DataFrame:
+              name: str = "step", split_ms: int = HOUR_MS, running: dict[str, str] | None = None,
+              following: Sequence[str] = ()) -> DataFrame:
     """Add the 1-based position of each row within its key, ordered by ``ts`` then ``tiebreak``.
 
     Rows need non-null ``key`` and ``ts``. Fully identical rows get distinct,
     interchangeable positions. ``running`` maps output names to numeric
     columns whose running total (up to and including the row) is added the
     same way: a total inside the hour plus the totals of earlier hours.
+    ``following`` columns also get ``<c>_next`` and ``<c>_next2`` as in
+    :func:`with_following`, from the same single pass.
     """
     running = running or {}
     part = F.floor(F.col(ts) / F.lit(split_ms)).cast("bigint")
     local_w = Window.partitionBy(key, "__part").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ensure_checkpoint_dir(df.sparkSession)
     local = df.withColumn("__part", part).withColumn("__local", F.row_number().over(local_w))
     for out, col in running.items():
         local = local.withColumn(f"__run_{out}", F.sum(col).over(upto))
+    if following:
+        local = _add_leads(local, local_w, following)
+    ensure_checkpoint_dir(df.sparkSession)
     local = local.checkpoint()
     sizes = local.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__n"),
                                              *[F.sum(col).alias(f"__tot_{out}") for out, col in running.items()])
@@ -58,8 +63,10 @@ def positions(df: DataFrame, key: str, ts: str = "ts_ms", tiebreak: Sequence[str
               .withColumn(name, (F.col("__local") + F.col("__offset")).cast("bigint")))
     for out in running:
         out_df = out_df.withColumn(out, F.col(f"__run_{out}") + F.col(f"__off_{out}"))
-    return out_df.drop("__part", "__local", "__offset", *[f"__run_{o}" for o in running],
-                       *[f"__off_{o}" for o in running])
+    out_df = out_df.drop("__offset", *[f"__run_{o}" for o in running], *[f"__off_{o}" for o in running])
+    if following:
+        out_df = _resolve_leads(out_df, key, following)
+    return out_df.drop("__part", "__local")
 
 
 def with_next(df: DataFrame, key: str, pos: str, columns: Sequence[str], ahead: int = 1,
@@ -72,6 +79,34 @@ def with_next(df: DataFrame, key: str, pos: str, columns: Sequence[str], ahead:
     return df.join(later, cond, "left").drop("__k", "__p")
 
 
+def _add_leads(local: DataFrame, w, columns: Sequence[str]) -> DataFrame:
+    payload = F.struct(*[F.col(c).alias(c) for c in columns])
+    return (local.withColumn("__payload", payload)
+            .withColumn("__n1", F.lead("__payload", 1).over(w))
+            .withColumn("__n2", F.lead("__payload", 2).over(w)))
+
+
+def _resolve_leads(local: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Fill the followers of each hour's last two rows from the key's later hours."""
+    heads = (local.where(F.col("__local") <= 2)
+             .groupBy(key, "__part")
+             .agg(F.transform(F.sort_array(F.collect_list(F.struct(F.col("__local"), F.col("__payload").alias("p")))),
+                              lambda x: x.getField("p")).alias("__heads")))
+    empty = F.array().cast(heads.schema["__heads"].dataType)
+    by_part = Window.partitionBy(key).orderBy("__part")
+    after = heads.select(key, "__part", F.slice(F.concat(
+        F.coalesce(F.lead("__heads", 1).over(by_part), empty),
+        F.coalesce(F.lead("__heads", 2).over(by_part), empty)), 1, 2).alias("__after"))
+    joined = local.join(after, [key, "__part"])
+    nxt = F.coalesce(F.col("__n1"), F.get(F.col("__after"), 0))
+    nxt2 = (F.when(F.col("__n2").isNotNull(), F.col("__n2"))
+            .when(F.col("__n1").isNotNull(), F.get(F.col("__after"), 0))
+            .otherwise(F.get(F.col("__after"), 1)))
+    for c in columns:
+        joined = joined.withColumn(f"{c}_next", nxt.getField(c)).withColumn(f"{c}_next2", nxt2.getField(c))
+    return joined.drop("__payload", "__n1", "__n2", "__after")
+
+
 def with_following(df: DataFrame, key: str, columns: Sequence[str], ts: str = "ts_ms",
                    tiebreak: Sequence[str] = ("line",), split_ms: int = HOUR_MS) -> DataFrame:
     """Add ``<c>_next`` and ``<c>_next2``: the ``columns`` of the next and second-next row within the key.
@@ -82,30 +117,9 @@ def with_following(df: DataFrame, key: str, columns: Sequence[str], ts: str = "t
     ordered per key, so a very active key is never held by one task.
     """
     part = F.floor(F.col(ts) / F.lit(split_ms)).cast("bigint")
-    order = [F.col(ts), *[F.col(c) for c in tiebreak]]
-    w = Window.partitionBy(key, "__part").orderBy(*order)
-    payload = F.struct(*[F.col(c).alias(c) for c in columns])
-    local = (df.withColumn("__part", part)
-             .withColumn("__rn", F.row_number().over(w))
-             .withColumn("__n1", F.lead(payload, 1).over(w))
-             .withColumn("__n2", F.lead(payload, 2).over(w)))
+    w = Window.partitionBy(key, "__part").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
+    local = df.withColumn("__part", part).withColumn("__local", F.row_number().over(w))
+    local = _add_leads(local, w, columns)
     ensure_checkpoint_dir(df.sparkSession)
     local = local.checkpoint()
-    heads = (local.where(F.col("__rn") <= 2)
-             .groupBy(key, "__part")
-             .agg(F.transform(F.sort_array(F.collect_list(F.struct(F.col("__rn"), payload.alias("p")))),
-                              lambda x: x.getField("p")).alias("__heads")))
-    by_part = Window.partitionBy(key).orderBy("__part")
-    after = heads.select(key, "__part", F.slice(F.concat(
-        F.coalesce(F.lead("__heads", 1).over(by_part), F.array().cast(heads.schema["__heads"].dataType)),
-        F.coalesce(F.lead("__heads", 2).over(by_part), F.array().cast(heads.schema["__heads"].dataType))),
-        1, 2).alias("__after"))
-    joined = local.join(after, [key, "__part"])
-    nxt = F.coalesce(F.col("__n1"), F.get(F.col("__after"), 0))
-    nxt2 = (F.when(F.col("__n2").isNotNull(), F.col("__n2"))
-            .when(F.col("__n1").isNotNull(), F.get(F.col("__after"), 0))
-            .otherwise(F.get(F.col("__after"), 1)))
-    out = joined
-    for c in columns:
-        out = out.withColumn(f"{c}_next", nxt.getField(c)).withColumn(f"{c}_next2", nxt2.getField(c))
-    return out.drop("__part", "__rn", "__n1", "__n2", "__after")
+    return _resolve_leads(local, key, columns).drop("__part", "__local")

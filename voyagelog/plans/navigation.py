@@ -92,8 +92,7 @@ def gap_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -
     """
     msgs = timed_user_messages(spark, root, ["page_name"], distinct_lines=True)
     msgs = msgs.select("guid", "ts_ms", "line", is_confirmation(F.col("page_name")).cast("bigint").alias("conf"))
-    steps = positions(msgs, "guid", name="pos", running={"conf_upto": "conf"})
-    steps = with_following(steps, "guid", ["ts_ms"])
+    steps = positions(msgs, "guid", name="pos", running={"conf_upto": "conf"}, following=["ts_ms"])
     ends = steps.where(F.col("ts_ms_next").isNull() | (F.col("ts_ms_next") - F.col("ts_ms") > gap_ms))
     firsts = steps.where(F.col("pos") == 1).select("guid", F.col("ts_ms").alias("first_ts"))
     w = Window.partitionBy("guid").orderBy("pos")
