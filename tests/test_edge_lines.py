@@ -121,3 +121,19 @@ def test_classify_and_concat(spark):
         labelled.unionByName(labelled.where("label = ''")), "label", "value", " : ").collect()}
     assert joined[""] == " : "
     assert line_ops.count_matching(df, "").first().n == 4
+
+
+def test_named_message_operators(edge):
+    from voyagelog.operators import messages as ops
+
+    parsed = parse_messages(edge, ["guid", "ts_ms", "page_name", "ip"])
+    assert ops.project_client_ip(parsed).count() == 11
+    assert numbers(ops.project_timed_event(parsed.withColumn("k", F.lit(0))).join(
+        parsed.select("line", "line_no"), "line").dropDuplicates(["line_no"])) == [1, 2, 3, 4, 5, 8, 10]
+    keyed = {r.guid for r in ops.project_keyed_message(parsed).collect()}
+    assert keyed == {"u-a", "u-b", ""}
+    assert ops.filter_page_name(parsed).count() == 5
+    assert ops.project_guid_if_page(parsed).count() == 12
+    assert sorted(r.guid for r in ops.filter_non_empty(ops.project_guid_if_page(parsed)).collect()) == ["u-a", "u-a"]
+    tallies = {r.line: r.tally for r in line_ops.tally_duplicate_lines(edge.select("line")).collect()}
+    assert tallies[EDGE_LINES[0]] == "1 : 1"

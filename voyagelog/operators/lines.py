@@ -33,6 +33,11 @@ def line_counts(df: DataFrame, col: str = "line") -> DataFrame:
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
 
 
+def tally_duplicate_lines(df: DataFrame, col: str = "line") -> DataFrame:
+    """``line, n, tally``: each distinct text, its copy count and the ``1 : 1 ...`` tally."""
+    return line_counts(df, col).withColumn("tally", tally(F.col("n")))
+
+
 def distinct_lines(df: DataFrame, col: str = "line") -> DataFrame:
     """Each distinct text once."""
     return df.select(col).distinct()

@@ -20,9 +20,9 @@ from voyagelog.sources.sinks import sink_append_lines
 
 def log_profile(spark: SparkSession, root: str, literal: str = "b") -> DataFrame:
     """Each distinct line with copy count, tally, client IP and whether it holds ``literal``."""
-    counted = ops.line_counts(archive_lines(spark, root, ["line"]))
+    counted = ops.tally_duplicate_lines(archive_lines(spark, root, ["line"]))
     parsed = parse_messages(counted, ["ip"])
-    return parsed.select("line", "n", ops.tally(F.col("n")).alias("tally"), "ip",
+    return parsed.select("line", "n", "tally", "ip",
                          F.col("line").contains(F.lit(literal)).alias("has_b"))
 
 
