@@ -2,7 +2,8 @@
 
 All of these are aggregations keyed by user, day, site or brand; distinct
 counts use Spark's two-level distinct aggregation and site/brand lookups join
-the small ``sites`` table broadcast after a size check.
+the small ``sites`` table, which Spark broadcasts while it stays under the
+broadcast threshold.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation, site_id, utc_day, utc_month
 from voyagelog.plans.navigation import timed_user_messages
-from voyagelog.plans.travel import checked_broadcast
 from voyagelog.session import load_table
 from voyagelog.sources import archive as src
 
@@ -27,7 +27,7 @@ def daily_conversions(spark: SparkSession, root: str) -> DataFrame:
                 F.countDistinct(F.when(F.col("conf"), F.col("guid"))).alias("converters"),
                 F.count_if("conf").cast("bigint").alias("confirmations")))
     sites = load_table(spark, root, "sites").select("site_id", "site_name")
-    return (per.join(checked_broadcast(sites), "site_id", "left")
+    return (per.join(sites, "site_id", "left")
             .select("day", "site_id", "site_name", "users", "converters", "confirmations",
                     (F.col("converters") / F.col("users")).alias("rate")))
 
@@ -148,7 +148,7 @@ def conversion_rollup(spark: SparkSession, root: str) -> DataFrame:
     sites = load_table(spark, root, "sites").select("site_id", "brand")
     rows = (conf.select("guid", F.coalesce("domain", F.lit("unknown")).alias("domain"),
                         utc_month(F.col("ts_ms")).alias("month"), site_id(F.col("site_raw")).alias("site_id"))
-            .join(checked_broadcast(sites), "site_id", "left")
+            .join(sites, "site_id", "left")
             .withColumn("brand", F.coalesce("brand", F.lit("unknown"))))
     level = (F.lit(3) - F.grouping("brand") - F.grouping("domain") - F.grouping("month")).cast("int")
     return (rows.rollup("brand", "domain", "month")

@@ -1,8 +1,8 @@
 """A/B test jobs: exposure counts checked against the registry, and conversion by bucket.
 
 Exposures come from ``context.tests`` (exploded per message). The registry
-(``experiments``) is a fixed-size reference table joined broadcast after a
-size check.
+(``experiments``) is a fixed-size reference table that Spark broadcasts while
+it stays under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation, tests, utc_day
 from voyagelog.plans.conversions import UTC_DAY_SQL
 from voyagelog.plans.navigation import timed_user_messages
-from voyagelog.plans.travel import checked_broadcast
 from voyagelog.session import load_table
 from voyagelog.sources import archive as src
 
@@ -27,7 +26,7 @@ def experiment_exposure(spark: SparkSession, root: str) -> DataFrame:
     per = exp.groupBy("test_id", "bucket", "day").agg(F.countDistinct("guid").alias("users"))
     reg = load_table(spark, root, "experiments").select(
         "test_id", "start_date", "end_date", "bucket_count", F.lit(True).alias("registered"))
-    joined = per.join(checked_broadcast(reg), "test_id", "left")
+    joined = per.join(reg, "test_id", "left")
     registered = F.coalesce(F.col("registered"), F.lit(False))
     in_range = (registered & (F.col("day") >= F.col("start_date"))
                 & (F.col("end_date").isNull() | (F.col("day") <= F.col("end_date")))
@@ -63,7 +62,7 @@ def experiment_conversion(spark: SparkSession, root: str) -> DataFrame:
                  .select("guid", F.col("t.test_id").alias("test_id"), F.col("t.bucket").alias("bucket"))
                  .where(F.col("test_id").isNotNull() & F.col("bucket").isNotNull()).distinct())
     reg = load_table(spark, root, "experiments").select("test_id", "control_bucket")
-    exposures = exposures.join(checked_broadcast(reg.select("test_id")), "test_id", "left_semi")
+    exposures = exposures.join(reg.select("test_id"), "test_id", "left_semi")
     single = (exposures.groupBy("test_id", "guid")
               .agg(F.countDistinct("bucket").alias("nb"), F.min("bucket").alias("bucket"))
               .where(F.col("nb") == 1).drop("nb"))
@@ -71,9 +70,9 @@ def experiment_conversion(spark: SparkSession, root: str) -> DataFrame:
            .groupBy("test_id", "bucket")
            .agg(F.count(F.lit(1)).alias("users"), F.count_if("conv").cast("bigint").alias("converters")))
     per = per.withColumn("rate", F.col("converters") / F.col("users"))
-    ctrl = per.join(checked_broadcast(reg), "test_id").where(F.col("bucket") == F.col("control_bucket")) \
+    ctrl = per.join(reg, "test_id").where(F.col("bucket") == F.col("control_bucket")) \
         .select("test_id", F.col("users").alias("cu"), F.col("converters").alias("cc"), F.col("rate").alias("cr"))
-    joined = per.join(checked_broadcast(reg), "test_id").join(ctrl, "test_id", "left")
+    joined = per.join(reg, "test_id").join(ctrl, "test_id", "left")
     is_control = F.col("bucket") == F.col("control_bucket")
     pooled = (F.col("converters") + F.col("cc")) / (F.col("users") + F.col("cu"))
     se = F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("users") + F.lit(1.0) / F.col("cu")))

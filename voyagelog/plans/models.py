@@ -24,7 +24,7 @@ from voyagelog.functions.keys import seeded_md5
 from voyagelog.functions.messages import is_bot, is_confirmation, site_id
 from voyagelog.operators.paths import number_steps
 from voyagelog.plans.navigation import session_messages
-from voyagelog.plans.travel import checked_broadcast, listings
+from voyagelog.plans.travel import listings
 from voyagelog.session import ensure_checkpoint_dir, load_table
 from voyagelog.sources import archive as src
 
@@ -213,6 +213,6 @@ def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int
                                                                                            "hotel_id")))
            .where(F.col("rank") <= k))
     hotels = load_table(spark, root, "hotels").select(F.col("hotel_id").cast("int").alias("hotel_id"), "hotel_name")
-    return (top.join(ids, "uid").join(checked_broadcast(hotels), "hotel_id", "left")
+    return (top.join(ids, "uid").join(hotels, "hotel_id", "left")
             .select("guid", F.col("rank").cast("int"), F.col("hotel_id").cast("bigint"), "hotel_name",
                     F.col("score").cast("double")))

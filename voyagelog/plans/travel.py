@@ -3,8 +3,9 @@
 ``entity`` is kept as raw JSON text by the message parser and parsed here
 with a small declared schema holding only what these jobs read, so a message
 whose ``entity`` is malformed still counts where it should and simply has no
-listings. Reference tables (hotels, regions, sites) are joined broadcast only
-after a bounded size check.
+listings. Reference tables (hotels, regions, sites) are small and fixed in
+size; Spark broadcasts them when their measured size is under the broadcast
+threshold and falls back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import (MESSAGES_CTE_SQL, is_confirmation, site_id, sub_parse,
                                           utc_day)
-from voyagelog.operators.cohort_join import DEFAULT_BROADCAST_LIMIT, bounded_count
 from voyagelog.session import load_table
 from voyagelog.sources import archive as src
 
@@ -58,11 +58,6 @@ def parse_checkin(text: Column) -> Column:
     return F.coalesce(*[F.try_to_date(text, fmt) for fmt in CHECKIN_FORMATS])
 
 
-def checked_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Broadcast hint only when the table's row count is proven under ``limit``."""
-    return F.broadcast(df) if bounded_count(df, limit) <= limit else df
-
-
 def _listing_rows(spark: SparkSession, root: str, fields) -> DataFrame:
     msgs = src.messages(spark, root, ["entity_raw", *fields], columns=[], distinct_lines=True)
     return msgs.select(*fields, F.explode(listings(F.col("entity_raw"))).alias("h"))
@@ -82,8 +77,8 @@ def hotel_views(spark: SparkSession, root: str) -> DataFrame:
     hotels = load_table(spark, root, "hotels").select("hotel_id", "hotel_name", "city_region_id")
     regions = load_table(spark, root, "regions").select(F.col("region_id").alias("city_region_id"),
                                                         F.col("region_name").alias("city_name"))
-    catalogue = checked_broadcast(hotels).join(checked_broadcast(regions), "city_region_id", "left")
-    return (per_hotel.join(checked_broadcast(catalogue), "hotel_id", "left")
+    catalogue = hotels.join(regions, "city_region_id", "left")
+    return (per_hotel.join(catalogue, "hotel_id", "left")
             .select("hotel_id", "hotel_name", "city_name", "search_listings", "detail_views", "users", "bookings"))
 
 
@@ -184,7 +179,7 @@ def region_search_demand(spark: SparkSession, root: str) -> DataFrame:
     per = (searches.groupBy("region_id", "checkin_month")
            .agg(F.count(F.lit(1)).alias("searches"), F.countDistinct("guid").alias("users")))
     regions = load_table(spark, root, "regions").select("region_id", "region_name")
-    return (per.join(checked_broadcast(regions), "region_id", "left")
+    return (per.join(regions, "region_id", "left")
             .select("region_id", "checkin_month", "region_name", "searches", "users"))
 
 
@@ -233,16 +228,16 @@ def region_rollup_demand(spark: SparkSession, root: str) -> DataFrame:
     """Listings of catalogue hotels rolled up to every ancestor region, with region depth."""
     rows = _listing_rows(spark, root, []).select(F.col("h.hotel_id").alias("hotel_id"))
     hotels = load_table(spark, root, "hotels").select("hotel_id", "region_id")
-    per_hotel = (rows.join(checked_broadcast(hotels.select("hotel_id")), "hotel_id", "left_semi")
+    per_hotel = (rows.join(hotels.select("hotel_id"), "hotel_id", "left_semi")
                  .groupBy("hotel_id").agg(F.count(F.lit(1)).alias("n")))
     regions = load_table(spark, root, "regions")
     anc = region_ancestry(spark, regions)
     depth = anc.groupBy("region_id").agg(F.max("steps").cast("int").alias("depth"))
-    placed = per_hotel.join(checked_broadcast(hotels), "hotel_id").join(anc, "region_id")
+    placed = per_hotel.join(hotels, "hotel_id").join(anc, "region_id")
     rolled = (placed.groupBy(F.col("ancestor_id").alias("region_id"))
               .agg(F.sum("n").cast("bigint").alias("listings"), F.countDistinct("hotel_id").alias("hotels")))
     info = regions.select("region_id", "region_name", "region_type").join(depth, "region_id")
-    return (rolled.join(checked_broadcast(info), "region_id", "left")
+    return (rolled.join(info, "region_id", "left")
             .select("region_id", "region_name", "region_type", "depth", "listings", "hotels"))
 
 
@@ -328,7 +323,7 @@ def booking_lead_time(spark: SparkSession, root: str) -> DataFrame:
                            F.datediff(checkin, utc_day(F.col("ts_ms"))).alias("lead_days"))
     rows = rows.where(F.col("lead_days").isNotNull())
     sites = load_table(spark, root, "sites").select("site_id", "country_code")
-    return (rows.join(checked_broadcast(sites), "site_id", "left")
+    return (rows.join(sites, "site_id", "left")
             .select(F.coalesce("country_code", F.lit("unknown")).alias("country"),
                     lead_bucket(F.col("lead_days")).alias("lead_bucket"))
             .groupBy("country", "lead_bucket").agg(F.count(F.lit(1)).alias("bookings")))
