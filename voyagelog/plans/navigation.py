@@ -221,7 +221,7 @@ TRANSITIONS_CTE_SQL = """
 t AS (
   SELECT session_id, page_name AS from_page,
     lead(page_name) OVER (PARTITION BY session_id ORDER BY ts_ms, line) AS to_page
-  FROM smsgs WHERE page_name IS NOT NULL
+  FROM smsgs WHERE page_name IS NOT NULL AND guid IS NOT NULL
 )"""
 
 PAGE_TRANSITIONS_SQL = f"""
@@ -237,8 +237,11 @@ FROM t WHERE to_page IS NOT NULL GROUP BY from_page, to_page
 
 
 def next_page_top(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """For each page, the ``k`` most frequent next pages with their share of departures."""
-    steps = page_steps(spark, root)
+    """For each page, the ``k`` most frequent next pages with their share of departures.
+
+    Transitions are those of :func:`page_transitions` (messages with a user GUID).
+    """
+    steps = page_steps(spark, root, ("guid",), need_guid=True)
     pairs = (steps.where(F.col("next_page").isNotNull())
              .groupBy(F.col("page_name").alias("from_page"), F.col("next_page").alias("to_page"))
              .agg(F.count(F.lit(1)).alias("n")))
@@ -446,7 +449,8 @@ def page_rank(spark: SparkSession, root: str, damping: float = 0.85, tol: float
               max_iter: int = 400, block: int = 20) -> DataFrame:
     """PageRank of pages over the session transition graph (weights = transition counts).
 
-    The graph has one node per page name, so every table in the loop is small
+    Transitions are those of :func:`page_transitions` (messages with a user
+    GUID). The graph has one node per page name, so every table in the loop is small
     and per-page. Each step reads the previous ranks once: a node's rank flows
     along its out-edges in proportion to their weight, and a node without
     out-edges sends its rank along a null-destination edge whose total is
@@ -455,7 +459,7 @@ def page_rank(spark: SparkSession, root: str, damping: float = 0.85, tol: float
     the lineage) and the L1 change of the block's last step is tested.
     """
     ensure_checkpoint_dir(spark)
-    edges = (transitions(spark, root).where(F.col("from_page") != F.col("to_page"))
+    edges = (transitions(spark, root, need_guid=True).where(F.col("from_page") != F.col("to_page"))
              .groupBy(F.col("from_page").alias("src"), F.col("to_page").alias("dst"))
              .agg(F.count(F.lit(1)).cast("double").alias("w")))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
