@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -90,3 +91,38 @@ def test_streams_restart_from_checkpoints_with_exact_results(spark, sf001, tmp_p
     users = spark.read.schema(jobs.USER_CONFIRMATIONS_SCHEMA).parquet(out["users"])
     assert users.agg(F.sum("confirmations")).first()[0] == conf.count()
     assert os.path.isdir(os.path.join(out["dedup"], "_spark_metadata"))
+
+
+def test_event_time_streams_emit_only_closed_windows_with_batch_values(spark, sf001, tmp_path):
+    from voyagelog.functions.messages import parse_messages, utc_hour
+    from voyagelog.plans import navigation
+
+    landing = str(tmp_path / "landing")
+    _land(spark, sf001, landing, True)
+    _land(spark, sf001, landing, False)
+    counts_out, sessions_out = str(tmp_path / "counts"), str(tmp_path / "sessions")
+    jobs.await_all(jobs.stream_watermarked_counts(spark, landing, counts_out, counts_out + "_ck"))
+    jobs.await_all(jobs.stream_gap_sessions(spark, landing, sessions_out, sessions_out + "_ck"))
+
+    msgs = parse_messages(archive_lines(spark, sf001, ["line"]), ["ts_ms", "page_name"], keep_corrupt=False)
+    msgs = msgs.where(F.col("ts_ms").isNotNull() & F.col("page_name").isNotNull())
+    batch = {(str(r.hour), r.page_name): r.views for r in
+             msgs.groupBy(utc_hour(F.col("ts_ms")).alias("hour"), "page_name").count()
+             .withColumnRenamed("count", "views").collect()}
+    emitted = spark.read.parquet(counts_out).collect()
+    assert emitted
+    for r in emitted:
+        assert batch[(str(r.hour), r.page_name)] == r.views
+    latest = msgs.agg(F.max("ts_ms")).first()[0]
+    hour_start = {k: int(dt.datetime.fromisoformat(k[0]).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+                  for k in batch}
+    closed = {k for k, start in hour_start.items() if start + 3_600_000 <= latest - 2 * 3_600_000}
+    emitted_keys = {(str(r.hour), r.page_name) for r in emitted}
+    assert closed <= emitted_keys
+
+    want = {(r.guid, r.start_ts): r for r in navigation.gap_sessions(spark, sf001).collect()}
+    got = spark.read.parquet(sessions_out).collect()
+    assert got
+    for r in got:
+        w = want[(r.guid, r.start_ts)]
+        assert (r.end_ts, r.n_messages, r.converted) == (w.end_ts, w.n_messages, w.converted)
