@@ -18,20 +18,25 @@ from voyagelog.sources.sinks import sink_append_lines
 # ------------------------------------------------------------------ log profile
 
 
-def log_profile(spark: SparkSession, root: str, literal: str = "b") -> DataFrame:
+def log_profile_of(lines: DataFrame, literal: str = "b") -> DataFrame:
     """Each distinct line with copy count, tally, client IP and whether it holds ``literal``."""
-    counted = ops.tally_duplicate_lines(archive_lines(spark, root, ["line"]))
+    counted = ops.tally_duplicate_lines(lines.select("line"))
     parsed = parse_messages(counted, ["ip"])
     return parsed.select("line", "n", "tally", "ip",
                          F.col("line").contains(F.lit(literal)).alias("has_b"))
 
 
-def run_log_profile(spark: SparkSession, root: str, append_to: str, literal: str = "b") -> int:
-    """Append this run's distinct lines to ``append_to`` and return the rows holding ``literal``.
+def log_profile(spark: SparkSession, root: str, literal: str = "b") -> DataFrame:
+    """Profile of the archive table's lines (see :func:`log_profile_of`)."""
+    return log_profile_of(archive_lines(spark, root, ["line"]), literal)
+
+
+def write_log_profile(profile: DataFrame, append_to: str) -> int:
+    """Append a profile's distinct lines to ``append_to``; return the rows holding the literal.
 
     The profile is persisted once and feeds both side outputs.
     """
-    profile = log_profile(spark, root, literal).persist()
+    profile = profile.persist()
     try:
         sink_append_lines(profile, append_to, "line")
         total = profile.where("has_b").agg(F.sum("n")).first()[0]
@@ -40,6 +45,11 @@ def run_log_profile(spark: SparkSession, root: str, append_to: str, literal: str
     return int(total or 0)
 
 
+def run_log_profile(spark: SparkSession, root: str, append_to: str, literal: str = "b") -> int:
+    """Append this run's distinct lines to ``append_to`` and return the rows holding ``literal``."""
+    return write_log_profile(log_profile(spark, root, literal), append_to)
+
+
 LOG_PROFILE_SQL = f"""
 WITH {MESSAGES_CTE_SQL}
 SELECT line, count(*) AS n, string_agg('1', ' : ') AS tally, any_value(ip) AS ip,
