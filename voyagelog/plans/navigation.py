@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation
 from voyagelog.operators.ordering import positions, with_following
-from voyagelog.operators.paths import join_steps, number_steps
+from voyagelog.operators.paths import count_paths, join_steps, number_steps, path_per_key, rank_by_count
 from voyagelog.session import ensure_checkpoint_dir
 from voyagelog.sources import archive as src
 
@@ -405,6 +405,32 @@ SELECT count(*) AS n, path FROM p GROUP BY path
 """
 
 
+def session_paths_to_booking(spark: SparkSession, root: str, sep: str = " > ") -> DataFrame:
+    """Rank the page paths of booking sessions, from landing up to the first confirmation.
+
+    The first confirmation of a session is an aggregate; the pages up to it
+    are gathered per session in time order (ties by text) and identical paths
+    are counted.
+    """
+    msgs = session_messages(spark, root, need_page=True)
+    key = F.struct("ts_ms", "line")
+    first = (msgs.where(is_confirmation(F.col("page_name")))
+             .groupBy("session_id").agg(F.min(key).alias("first_conf")))
+    upto = msgs.join(first, "session_id").where(key <= F.col("first_conf"))
+    paths = path_per_key(upto, "session_id", "page_name", sep)
+    return rank_by_count(count_paths(paths))
+
+
+SESSION_PATHS_TO_BOOKING_SQL = f"""
+WITH {MESSAGES_CTE_SQL}, {SESSION_MSGS_CTE_SQL},
+p AS (SELECT * FROM smsgs WHERE page_name IS NOT NULL),
+f AS (SELECT session_id, min((ts_ms, line)) AS fc FROM p WHERE contains(page_name, 'Confirmation') GROUP BY session_id),
+u AS (SELECT p.* FROM p JOIN f ON p.session_id = f.session_id WHERE (p.ts_ms, p.line) <= f.fc),
+paths AS (SELECT session_id, string_agg(page_name, ' > ' ORDER BY ts_ms, line) AS path FROM u GROUP BY session_id)
+SELECT count(*) AS n, path FROM paths GROUP BY path
+"""
+
+
 def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Credit each buyer's first booking to the channel of its first and its last prior message."""
     msgs = timed_user_messages(spark, root, ["page_name", "marketing_channel"])
