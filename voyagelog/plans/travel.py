@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import (MESSAGES_CTE_SQL, is_confirmation, site_id, sub_parse,
-                                          utc_day)
+                                          utc_day, utc_month)
 from voyagelog.session import load_table
 from voyagelog.sources import archive as src
 
@@ -167,6 +167,50 @@ GROUP BY 1, 2 HAVING count(*) >= 3
 """
 
 
+def hotel_conversion_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Detail views and bookings of catalogue hotels per city region and event month, with the rate.
+
+    A listing in a ``VIEW_DETAIL`` message is a view, a listing in a message
+    whose page is a booking confirmation is a booking (identical lines once).
+    """
+    msgs = src.messages(spark, root, ["entity_raw", "action", "page_name", "ts_ms"], columns=[],
+                        distinct_lines=True)
+    rows = (msgs.where(F.col("ts_ms").isNotNull())
+            .select(utc_month(F.col("ts_ms")).alias("month"), (F.col("action") == "VIEW_DETAIL").alias("view"),
+                    is_confirmation(F.col("page_name")).alias("booking"),
+                    F.explode(listings(F.col("entity_raw"))).alias("h"))
+            .select("month", "view", "booking", F.col("h.hotel_id").alias("hotel_id")))
+    hotels = load_table(spark, root, "hotels").select("hotel_id", "city_region_id")
+    per = (rows.join(hotels, "hotel_id")
+           .groupBy("city_region_id", "month")
+           .agg(F.count_if(F.coalesce("view", F.lit(False))).cast("bigint").alias("views"),
+                F.count_if("booking").cast("bigint").alias("bookings")))
+    regions = load_table(spark, root, "regions").select(F.col("region_id").alias("city_region_id"),
+                                                        F.col("region_name").alias("city_name"))
+    return (per.join(regions, "city_region_id", "left")
+            .select("city_region_id", "city_name", "month", "views", "bookings",
+                    F.when(F.col("views") > 0, F.col("bookings") / F.col("views")).alias("rate")))
+
+
+HOTEL_CONVERSION_BY_REGION_SQL = f"""
+WITH {MESSAGES_CTE_SQL}, {DISTINCT_MSGS_CTE_SQL},
+l AS (
+  SELECT CAST(date_trunc('month', to_timestamp(ts_ms // 1000) AT TIME ZONE 'UTC') AS DATE) AS month,
+    coalesce(json_extract_string(line, '$.action') = 'VIEW_DETAIL', false) AS view,
+    coalesce(contains(page_name, 'Confirmation'), false) AS booking,
+    TRY_CAST(json_extract_string(h.value, '$.hotelId') AS BIGINT) AS hotel_id
+  FROM dmsgs, json_each(dmsgs.line, '$.entity.hotels.listOfHotels') h WHERE ts_ms IS NOT NULL
+),
+p AS (
+  SELECT ho.city_region_id, month, count(*) FILTER (WHERE view) AS views, count(*) FILTER (WHERE booking) AS bookings
+  FROM l JOIN hotels ho ON l.hotel_id = ho.hotel_id GROUP BY 1, 2
+)
+SELECT p.city_region_id, r.region_name AS city_name, month, views, bookings,
+  CASE WHEN views > 0 THEN bookings / views END AS rate
+FROM p LEFT JOIN regions r ON p.city_region_id = r.region_id
+"""
+
+
 # ------------------------------------------------------------------ regions
 
 def region_search_demand(spark: SparkSession, root: str) -> DataFrame:
