@@ -132,9 +132,9 @@ def test_segments_cover_every_user_with_pages(spark, sf001):
     assert segs.count() == segs.select("guid").distinct().count() == users
 
 
-def test_recommendations_skip_viewed_hotels(spark, sf001):
-    recs = models.hotel_recommendations(spark, sf001, k=5)
-    assert recs.groupBy("guid").count().agg(F.max("count")).first()[0] <= 5
+@pytest.mark.parametrize("light_views", [50, 1])
+def test_recommendations_skip_viewed_hotels(spark, sf001, light_views):
+    recs = models.hotel_recommendations(spark, sf001, k=5, light_views=light_views)
     from voyagelog.plans.travel import listings
     from voyagelog.sources.archive import messages
     viewed = (messages(spark, sf001, ["guid", "action", "entity_raw"], columns=[])
@@ -142,6 +142,11 @@ def test_recommendations_skip_viewed_hotels(spark, sf001):
               .select("guid", F.explode(listings(F.col("entity_raw"))).alias("h"))
               .select("guid", F.col("h.hotel_id").alias("hotel_id")))
     assert recs.join(viewed, ["guid", "hotel_id"]).count() == 0
+    seen = viewed.where(F.col("hotel_id").isNotNull()).distinct()
+    n_items = seen.select("hotel_id").distinct().count()
+    per_user = {r.guid: r["count"] for r in seen.groupBy("guid").count().collect()}
+    got = {r.guid: r["count"] for r in recs.groupBy("guid").count().collect()}
+    assert {g: min(5, n_items - v) for g, v in per_user.items() if min(5, n_items - v) > 0} == got
 
 
 def test_sequential_patterns_meet_support(spark, sf001):

@@ -183,13 +183,16 @@ def sequential_page_patterns(spark: SparkSession, root: str, min_support: float
 
 # ------------------------------------------------------------------ hotel recommendations
 
-def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int = 12, seed: int = 0) -> DataFrame:
+def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int = 12, seed: int = 0,
+                          light_views: int = 50) -> DataFrame:
     """Top ``k`` hotels per user that the user has not viewed, from implicit-feedback ALS.
 
-    The factor model learns co-viewing across all users. Each user's top
-    ``k + m`` items are taken, ``m`` being the most hotels any one user viewed,
-    so after removing viewed hotels every user keeps exactly its best ``k``
-    unviewed ones (or all unviewed ones if fewer exist).
+    The factor model learns co-viewing across all users. To keep exactly
+    ``k`` unviewed hotels after removing viewed ones, a user who viewed ``v``
+    hotels needs its top ``k + v`` items. Users are split by ``v``: users
+    with at most ``light_views`` viewed hotels get ``k + light_views``
+    candidates, and the few heavier users get ``k`` plus the largest ``v``
+    among them, so one very active user does not inflate everyone's list.
     """
     ensure_checkpoint_dir(spark)
     msgs = src.messages(spark, root, ["guid", "action", "entity_raw"], columns=[])
@@ -197,22 +200,27 @@ def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int
              .select("guid", F.explode(listings(F.col("entity_raw"))).alias("h"))
              .select("guid", F.col("h.hotel_id").cast("int").alias("hotel_id")).where(F.col("hotel_id").isNotNull())
              .groupBy("guid", "hotel_id").agg(F.count(F.lit(1)).cast("float").alias("n"))).checkpoint()
-    users = views.select("guid").distinct()
-    ids = users.rdd.map(lambda r: r[0]).zipWithIndex().toDF(["guid", "uid"]) \
-        .select("guid", F.col("uid").cast("int").alias("uid")).checkpoint()
-    ratings = views.join(ids, "guid")
+    users = views.groupBy("guid").agg(F.count(F.lit(1)).alias("viewed"))
+    ids = (users.rdd.map(lambda r: (r[0], r[1])).zipWithIndex()
+           .map(lambda x: (x[0][0], x[0][1], x[1])).toDF(["guid", "viewed", "uid"])
+           .select("guid", "viewed", F.col("uid").cast("int").alias("uid")).checkpoint())
+    ratings = views.join(ids.select("guid", "uid"), "guid")
     als = ALS(userCol="uid", itemCol="hotel_id", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.1, alpha=2.0, seed=seed, coldStartStrategy="drop", checkpointInterval=5)
     model = als.fit(ratings)
-    m = views.groupBy("guid").agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()[0] or 0
-    recs = (model.recommendForAllUsers(k + int(m))
-            .select("uid", F.explode("recommendations").alias("r"))
-            .select("uid", F.col("r.hotel_id").alias("hotel_id"), F.col("r.rating").alias("score")))
-    unseen = recs.join(ratings.select("uid", "hotel_id"), ["uid", "hotel_id"], "left_anti")
+    light = ids.where(F.col("viewed") <= light_views).select("uid")
+    heavy = ids.where(F.col("viewed") > light_views)
+    heavy_max = heavy.agg(F.max("viewed")).first()[0]
+    recs = model.recommendForUserSubset(light, k + light_views)
+    if heavy_max is not None:
+        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("uid"), k + int(heavy_max)))
+    scored = (recs.select("uid", F.explode("recommendations").alias("r"))
+              .select("uid", F.col("r.hotel_id").alias("hotel_id"), F.col("r.rating").alias("score")))
+    unseen = scored.join(ratings.select("uid", "hotel_id"), ["uid", "hotel_id"], "left_anti")
     top = (unseen.withColumn("rank", F.row_number().over(Window.partitionBy("uid").orderBy(F.col("score").desc(),
                                                                                            "hotel_id")))
            .where(F.col("rank") <= k))
     hotels = load_table(spark, root, "hotels").select(F.col("hotel_id").cast("int").alias("hotel_id"), "hotel_name")
-    return (top.join(ids, "uid").join(hotels, "hotel_id", "left")
+    return (top.join(ids.select("guid", "uid"), "uid").join(hotels, "hotel_id", "left")
             .select("guid", F.col("rank").cast("int"), F.col("hotel_id").cast("bigint"), "hotel_name",
                     F.col("score").cast("double")))
