@@ -152,3 +152,25 @@ def test_recommendations_skip_viewed_hotels(spark, sf001, light_views):
 def test_sequential_patterns_meet_support(spark, sf001):
     pats = models.sequential_page_patterns(spark, sf001, min_support=0.3).collect()
     assert pats and all(p.support >= 0.3 - 1e-12 for p in pats)
+
+
+@pytest.mark.parametrize("large_session", [1, 2, 3, 100])
+def test_co_view_pairs_match_brute_force(spark, large_session):
+    import itertools
+    import random
+
+    from voyagelog.plans.travel import co_view_pairs
+
+    # made-up sessions: a few big ones viewing most hotels, many small ones
+    rnd = random.Random(7)
+    sessions = {f"s{i}": set(rnd.sample(range(12), rnd.randint(1, 4))) for i in range(40)}
+    sessions.update({f"big{i}": set(range(12)) - {i} for i in range(4)})
+    rows = [(s, h) for s, hs in sessions.items() for h in hs]
+    views = spark.createDataFrame(rows, "session_id string, hotel_id bigint")
+    counts = {}
+    for hs in sessions.values():
+        for a, b in itertools.combinations(sorted(hs), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = {k: v for k, v in counts.items() if v >= 3}
+    got = {(r.hotel_a, r.hotel_b): r.sessions for r in co_view_pairs(views, 3, large_session).collect()}
+    assert got == want
