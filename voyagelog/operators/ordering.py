@@ -9,9 +9,11 @@ row per key and hour), and the sum is the exact position within the key.
 Because the hour is monotonic in the timestamp, ordering by
 ``(hour, ts, tiebreak)`` equals ordering by ``(ts, tiebreak)``.
 
-The next row of a position is found with an equi-join on
-``(key, position + 1)``; that join is hash-partitioned on the position too,
-so a hot key is spread over all tasks.
+Following rows (``<c>_next``, ``<c>_next2``) come from ``lead`` inside
+``(key, hour)``; the last two rows of an hour take the first two rows of the
+key's next non-empty hours from the same per-part table. Running totals are
+offset like positions. :func:`with_next` is the plain alternative: an
+equi-join on ``(key, position + ahead)``, hash-partitioned on the position.
 
 The windowed rows feed both the small per-part table and the final join, so
 they are checkpointed to the shared checkpoint folder once instead of being
