@@ -27,7 +27,7 @@ def log_profile_of(lines: DataFrame, literal: str = "b") -> DataFrame:
 
 
 def log_profile(spark: SparkSession, root: str, literal: str = "b") -> DataFrame:
-    """Profile of the archive table's lines (see :func:`log_profile_of`)."""
+    """Each distinct archive line with copy count, tally, client IP and whether it holds ``literal``."""
     return log_profile_of(archive_lines(spark, root, ["line"]), literal)
 
 
