@@ -112,3 +112,12 @@ def test_cohort_loading_trims_validates_and_reports(spark, tmp_path):
     with open(path, "w") as fh:
         fh.write("0b9af480-b5e2-4e17-8ddc-12b1a9560b0d\n\nheader\n")
     assert [r.guid for r in read_key_list(spark, path).collect()] == ["0b9af480-b5e2-4e17-8ddc-12b1a9560b0d"]
+
+
+def test_scan_text_lines_keeps_every_line_and_its_file(spark, tmp_path):
+    _write_day(str(tmp_path / "raw"), dt.date(2024, 2, 29), 7, ["first", "", "third"])
+    path = str(tmp_path / "raw" / "2024" / "02" / "29" / "07")
+    plain = archive.scan_text_lines(spark, path)
+    assert plain.columns == ["line"] and sorted(r.line for r in plain.collect()) == ["", "first", "third"]
+    with_path = archive.scan_text_lines(spark, path, with_path=True).collect()
+    assert all(r.file_path.endswith("part.log") for r in with_path)
