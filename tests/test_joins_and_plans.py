@@ -129,3 +129,13 @@ def test_following_rows_match_brute_force(spark):
         mine = sorted((r for r in got if r.k == key), key=lambda r: (r.ts_ms, r.line))
         assert [(r.ts_ms_next, r.line_next) for r in mine] == [tuple(w) for w in want[1:]] + [(None, None)]
         assert [r.line_next2 for r in mine] == [w[1] for w in want[2:]] + [None, None]
+
+
+def test_dense_ids_are_a_permutation(spark):
+    from voyagelog.operators.ordering import dense_ids
+
+    # made-up keys with repeats
+    df = spark.createDataFrame([(f"k{i % 37}",) for i in range(200)], "k string")
+    ids = dense_ids(df, "k", buckets=8).collect()
+    assert sorted(r.id for r in ids) == list(range(37))
+    assert len({r.k for r in ids}) == 37

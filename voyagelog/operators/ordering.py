@@ -125,3 +125,19 @@ def with_following(df: DataFrame, key: str, columns: Sequence[str], ts: str = "t
     ensure_checkpoint_dir(df.sparkSession)
     local = local.checkpoint()
     return _resolve_leads(local, key, columns).drop("__part", "__local")
+
+
+def dense_ids(df: DataFrame, key: str, name: str = "id", buckets: int = 1024) -> DataFrame:
+    """Number the distinct values of ``key`` densely from 0, without one task seeing them all.
+
+    Values are spread over ``buckets`` by hash (distinct values, so no bucket
+    is hot), numbered inside their bucket by a window, and shifted by the
+    sizes of the earlier buckets (a table with one row per bucket).
+    """
+    values = df.select(key).distinct().withColumn("__b", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    local = values.withColumn("__i", F.row_number().over(Window.partitionBy("__b").orderBy(key)) - 1)
+    sizes = values.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__b", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__off"))
+    return (local.join(F.broadcast(offsets), "__b")
+            .select(key, (F.col("__i") + F.col("__off")).cast("bigint").alias(name)))

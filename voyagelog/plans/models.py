@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from voyagelog.functions.keys import seeded_md5
 from voyagelog.functions.messages import is_bot, is_confirmation, site_id
+from voyagelog.operators.ordering import dense_ids
 from voyagelog.operators.paths import number_steps
 from voyagelog.plans.navigation import session_messages
 from voyagelog.plans.travel import listings
@@ -201,8 +202,7 @@ def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int
              .select("guid", F.col("h.hotel_id").cast("int").alias("hotel_id")).where(F.col("hotel_id").isNotNull())
              .groupBy("guid", "hotel_id").agg(F.count(F.lit(1)).cast("float").alias("n"))).checkpoint()
     users = views.groupBy("guid").agg(F.count(F.lit(1)).alias("viewed"))
-    ids = (users.rdd.map(lambda r: (r[0], r[1])).zipWithIndex()
-           .map(lambda x: (x[0][0], x[0][1], x[1])).toDF(["guid", "viewed", "uid"])
+    ids = (users.join(dense_ids(users, "guid", "uid"), "guid")
            .select("guid", "viewed", F.col("uid").cast("int").alias("uid")).checkpoint())
     ratings = views.join(ids.select("guid", "uid"), "guid")
     als = ALS(userCol="uid", itemCol="hotel_id", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
