@@ -16,6 +16,7 @@ from voyagelog.functions.messages import (MESSAGES_CTE_SQL, country, is_bot, mon
                                           utc_day)
 from voyagelog.plans.conversions import UTC_DAY_SQL
 from voyagelog.plans.navigation import timed_user_messages
+from voyagelog.session import ensure_checkpoint_dir
 from voyagelog.sources import archive as src
 
 
@@ -97,7 +98,11 @@ def heavy_users(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("messages"),
                 F.count_if(F.coalesce(is_bot(F.col("bot_raw")), F.lit(False))).cast("bigint").alias("bot_messages"),
                 F.countDistinct("ip").alias("ips"), F.countDistinct("session_id").alias("sessions")))
-    total = per.select(F.sum("messages"))  # same aggregation: its exchange is reused, no second scan
+    # The per-user table feeds both the top-k and the grand total: written once to the
+    # checkpoint folder so the archive is parsed once.
+    ensure_checkpoint_dir(spark)
+    per = per.checkpoint()
+    total = per.select(F.sum("messages"))
     top = per.orderBy(F.col("messages").desc(), F.col("guid")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("messages").desc(), F.col("guid")))
     return top.select(rank.cast("int").alias("rank"), "guid", "messages",
