@@ -139,3 +139,14 @@ def test_dense_ids_are_a_permutation(spark):
     ids = dense_ids(df, "k", buckets=8).collect()
     assert sorted(r.id for r in ids) == list(range(37))
     assert len({r.k for r in ids}) == 37
+
+
+def test_row_level_orderings_never_window_by_user_or_session_alone(spark, sf001):
+    import re
+
+    for job in (navigation.ordered_user_timeline, navigation.page_transitions, navigation.gap_sessions):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for spec in re.findall(r"windowspecdefinition\(([^,]+), ([^,]+),", plan):
+            first, second = (s.split("#")[0].strip() for s in spec)
+            if first in ("guid", "session_id") and second.startswith(("ts_ms", "line")):
+                raise AssertionError(f"{job.__name__} orders a whole {first} in one window")
