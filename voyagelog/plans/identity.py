@@ -1,12 +1,10 @@
 """Identity stitching: browser GUIDs linked through shared signed-in member ids (tuid).
 
-Connected components of the bipartite GUID--tuid graph by min-label
-propagation: every GUID starts with itself as label; each round a tuid takes
-the smallest label among its GUIDs and each GUID the smallest label among its
-tuids. Rounds are joins plus aggregations (partial aggregation handles a tuid
-or GUID with very many links), each round's labels are checkpointed to the
-shared checkpoint folder, and the loop ends when no label changes. The final
-label of a GUID is the smallest GUID of its component.
+Connected components of the bipartite GUID--tuid graph. All GUIDs of a tuid are
+linked to the smallest of them, which keeps the components and leaves one link
+per (GUID, tuid) pair; ``voyagelog.operators.components`` then finds the
+components in a number of rounds that grows with the logarithm of the longest
+chain. The final label of a GUID is the smallest GUID of its component.
 """
 
 from __future__ import annotations
@@ -15,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL
-from voyagelog.session import ensure_checkpoint_dir
+from voyagelog.operators.components import connected_components
+from voyagelog.session import materialize
 from voyagelog.sources import archive as src
 
 
@@ -27,29 +26,17 @@ def member_links(spark: SparkSession, root: str) -> DataFrame:
             .select("guid", "tuid").distinct())
 
 
-def link_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_components(edges: DataFrame) -> DataFrame:
     """``guid, label``: the smallest GUID reachable from each GUID through shared tuids."""
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("guid").distinct().withColumn("label", F.col("guid")).checkpoint()
-    for _ in range(max_rounds):
-        tuid_label = edges.join(labels, "guid").groupBy("tuid").agg(F.min("label").alias("t_label"))
-        offered = edges.join(tuid_label, "tuid").groupBy("guid").agg(F.min("t_label").alias("offer"))
-        updated = (labels.join(offered, "guid", "left")
-                   .select("guid", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("guid", "label")
-        if changed == 0:
-            break
-    return labels
+    hubs = edges.groupBy("tuid").agg(F.min("guid").alias("hub"))
+    found = connected_components(edges.join(hubs, "tuid").select("guid", "hub"), "guid", "hub")
+    return found.select(F.col("node").alias("guid"), F.col("component").alias("label"))
 
 
 def identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Per linked GUID: its cluster (smallest GUID in the component) and the cluster's size."""
-    edges = member_links(spark, root)
-    labels = link_components(spark, edges)
+    edges = materialize(member_links(spark, root), "member-links")
+    labels = link_components(edges)
     sizes = (edges.join(labels, "guid").groupBy("label")
              .agg(F.countDistinct("guid").alias("cluster_guids"), F.countDistinct("tuid").alias("cluster_tuids")))
     return (labels.join(sizes, "label")

@@ -72,3 +72,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``<root>/<name>.parquet`` (file or folder)."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()`` does, computes the rows once instead
+    of twice, and keeps column pruning and size statistics for later joins.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
