@@ -32,9 +32,11 @@ MAX_REPEATED_PERCENT = 50
 #: Fewer characters or words than these and the histogram isn't compared.
 MIN_CHARS_CLASSES = 200
 MIN_WORDS_COMMON = 50
-#: Largest Jensen-Shannon distance (0 to 1, base 2) from the nearest language.
+#: Largest Jensen-Shannon distance (0 to 1, base 2) from the nearest language. Chance alone sets the common words
+#: of a text of n words apart by about one over the root of n, so many times which is allowed on top.
 MAX_CLASS_DISTANCE = 0.27
-MAX_WORD_DISTANCE = 0.36
+MAX_WORD_DISTANCE = 0.22
+CHANCE = 1.3
 #: Distinct words a task counts before it hands its counts on.
 FLUSH_WORDS = 300_000
 
@@ -174,7 +176,7 @@ def quality_profile(references: dict[str, dict], max_class_distance: float = MAX
             if total >= MIN_WORDS_COMMON:
                 counts = [seen[w] for w in names]
                 by_word = distance(np.array([*counts, total - sum(counts)], float), word_reference)
-            worst = max(by_class / max_class_distance, by_word / max_word_distance)
+            worst = max(by_class / max_class_distance, by_word / (max_word_distance + CHANCE / max(1, n) ** 0.5))
             nearest = min(nearest, (worst, lang, by_class, by_word))
         good = not known or nearest[0] <= 1
         return *base, failed, good and not failed, nearest[2], nearest[3], nearest[1]
