@@ -88,7 +88,8 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
 
 
 def _shingles(line):
-    return {line[i:i + 5] for i in range(max(1, len(line) - 4))}
+    n = D.SHINGLE_CHARS
+    return {line[i:i + n] for i in range(max(1, len(line) - n + 1))}
 
 
 def test_line_groups_equal_brute_force(spark):

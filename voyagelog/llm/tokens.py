@@ -8,12 +8,17 @@ the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Spark already runs one task on each core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 #: Pieces kept by one worker, about 200 bytes each.
 KEPT_PIECES = 1_000_000
 
@@ -56,8 +61,8 @@ class PieceCache:
         pieces = [self.split(x) for x in texts]
         new = set().union(*pieces).difference(self.known)
         if new:
-            if len(self.known) > KEPT_PIECES:
-                self.known = {"": b""}
+            if len(self.known) > KEPT_PIECES:                # pieces met early are the frequent ones
+                self.known = dict(islice(self.known.items(), KEPT_PIECES // 2))
                 new = set().union(*pieces).difference(self.known)
             new = list(new)
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
