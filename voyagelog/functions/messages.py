@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 CORRUPT_COL = "_corrupt_record"
 
 # Spark accepts single-quoted pseudo-JSON by default; the archive format does not.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_COL,
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT_COL,
                 "mode": "PERMISSIVE"}
 
 # Containers whose wrong JSON type makes a message corrupt.
@@ -95,7 +95,7 @@ def _to_struct(tree: dict, prefix: str = "") -> T.StructType:
 
 
 def message_schema(fields: Iterable[str]) -> T.StructType:
-    """The minimal parse schema holding ``fields`` plus the corrupt-record column.
+    """The minimal parse schema holding ``fields``.
 
     The strict containers are always present as (possibly empty) structs so
     that their type is checked whatever a job reads.
@@ -105,7 +105,7 @@ def message_schema(fields: Iterable[str]) -> T.StructType:
         _insert(tree, FIELDS[name].path.split("."), name)
     schema = _to_struct(tree)
     # An empty struct is still type-checked by the parser; keep it.
-    return schema.add(T.StructField(CORRUPT_COL, T.StringType(), True))
+    return schema
 
 
 def _leaf(parsed: Column, path: str) -> Column:
@@ -115,11 +115,6 @@ def _leaf(parsed: Column, path: str) -> Column:
     return col
 
 
-def one_object(line: Column) -> Column:
-    """True when the text ends like a JSON object (guards trailing garbage)."""
-    return F.rtrim(line, F.lit(" \t\r\n")).endswith("}")
-
-
 def parse_messages(df: DataFrame, fields: Iterable[str] = CORE_FIELDS, line_col: str = "line",
                    keep_corrupt: bool = True) -> DataFrame:
     """Add the requested message fields and ``is_corrupt`` to ``df``.
@@ -129,13 +124,16 @@ def parse_messages(df: DataFrame, fields: Iterable[str] = CORE_FIELDS, line_col:
     object").
     """
     fields = list(dict.fromkeys(fields))
-    schema = message_schema(fields)
-    parsed = F.from_json(F.col(line_col), schema, JSON_OPTIONS)
     tmp = "__msg"
-    out = df.withColumn(tmp, parsed)
-    corrupt = (F.col(tmp).isNull() | F.col(f"{tmp}.{CORRUPT_COL}").isNotNull()
-               | ~one_object(F.col(line_col)))
-    out = out.withColumn("is_corrupt", corrupt)
+    # The parser stops behind the first value of a text. Inside a list that must end before the
+    # last field, a second object or anything else behind the first is seen too.
+    schema = T.StructType([T.StructField("all", T.ArrayType(message_schema(fields))), T.StructField("closed", T.BooleanType()),
+                           T.StructField(CORRUPT_COL, T.StringType())])
+    wrapped = F.concat(F.lit('{"all":['), F.col(line_col), F.lit('],"closed":true}'))
+    out = df.withColumn(tmp, F.from_json(wrapped, schema, JSON_OPTIONS))
+    single = (F.size(f"{tmp}.all") == 1) & F.col(f"{tmp}.closed") & F.col(f"{tmp}.{CORRUPT_COL}").isNull()
+    out = out.withColumn(tmp, F.when(single, F.get(f"{tmp}.all", F.lit(0))))
+    out = out.withColumn("is_corrupt", F.col(tmp).isNull())
     for name in fields:
         spec = FIELDS[name]
         value = _leaf(F.col(tmp), spec.path)
@@ -181,14 +179,19 @@ def is_confirmation(page_name: Column, marker: str = CONFIRMATION) -> Column:
     return F.coalesce(page_name.contains(marker), F.lit(False))
 
 
+def in_calendar(ts_ms: Column) -> Column:
+    """An epoch-millisecond value if it lies in the years 1 to 9999, else null: client clocks send any number."""
+    return F.when(ts_ms.between(-62_135_596_800_000, 253_402_300_799_999), ts_ms)
+
+
 def utc_day(ts_ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond value, independent of session zone."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(86_400_000)).cast("int"))
+    """UTC calendar date of an epoch-millisecond value, independent of session zone; null outside the calendar."""
+    return F.date_from_unix_date(F.floor(in_calendar(ts_ms) / F.lit(86_400_000)).cast("int"))
 
 
 def utc_hour(ts_ms: Column) -> Column:
-    """Start of the UTC hour of an epoch-millisecond value, as a timestamp."""
-    return F.timestamp_seconds(F.floor(ts_ms / F.lit(3_600_000)) * F.lit(3600))
+    """Start of the UTC hour of an epoch-millisecond value, as a timestamp; null outside the calendar."""
+    return F.timestamp_seconds(F.floor(in_calendar(ts_ms) / F.lit(3_600_000)) * F.lit(3600))
 
 
 def utc_month(ts_ms: Column) -> Column:

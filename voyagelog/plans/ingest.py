@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation, parse_messages, site_id
-from voyagelog.session import scratch_path
+from voyagelog.session import read_or_empty, scratch_path
 from voyagelog.sources import archive as src
 from voyagelog.sources import cohort as cohort_src
 
@@ -60,10 +60,21 @@ def _log_path(table_dir: str) -> str:
 
 def ingested_days(spark: SparkSession, table_dir: str) -> DataFrame:
     """Days already committed to the typed table (empty if none)."""
-    try:
-        return spark.read.schema("archive_date date").parquet(_log_path(table_dir))
-    except Exception:
-        return spark.createDataFrame([], "archive_date date")
+    return read_or_empty(spark, _log_path(table_dir), "archive_date date")
+
+
+def replace_days(rows: DataFrame, folder: str, days: list) -> None:
+    """Replace the partitions of ``days`` by ``rows``; a day that had rows and has none now becomes empty."""
+    spark = rows.sparkSession
+    before = {r[0] for r in read_or_empty(spark, folder, "archive_date date").select("archive_date").distinct().collect()}
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("archive_date").parquet(folder))
+    again = before.intersection(days)
+    if again:
+        filled = {r[0] for r in rows.where(F.col("archive_date").isin(list(again))).select("archive_date").distinct().collect()}
+        for day in sorted(again - filled):
+            empty = spark.createDataFrame([], rows.drop("archive_date").schema)
+            empty.write.mode("overwrite").parquet(os.path.join(folder, f"archive_date={day}"))
 
 
 def run_archive_ingest(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str,
@@ -83,16 +94,11 @@ def run_archive_ingest(spark: SparkSession, lines: DataFrame, table_dir: str, qu
     step = days_per_job or max(len(pending), 1)
     for i in range(0, len(pending), step):
         batch = pending[i:i + step]
-        typed = typed_messages(lines.where(F.col("archive_date").isin(batch))).persist()
-        try:
-            (typed.where(~F.col("is_corrupt")).select(*[f.name for f in TYPED_SCHEMA.fields])
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("archive_date").parquet(table_dir))
-            (typed.where(F.col("is_corrupt")).select("file_path", "line_no", "line", "archive_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("archive_date").parquet(quarantine_dir))
-        finally:
-            typed.unpersist()
+        typed = typed_messages(lines.where(F.col("archive_date").isin(batch)))
+        good = typed.where(~F.col("is_corrupt")).select(*[f.name for f in TYPED_SCHEMA.fields])
+        bad = typed.where(F.col("is_corrupt")).select("file_path", "line_no", "line", "archive_date")
+        replace_days(good, table_dir, batch)
+        replace_days(bad, quarantine_dir, batch)
         spark.createDataFrame([(d,) for d in batch], "archive_date date").write.mode("append") \
             .parquet(_log_path(table_dir))
 
@@ -120,11 +126,7 @@ class VersionedTable:
         self.spark, self.path, self.schema, self.input_type = spark, path, schema, input_type
 
     def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(f"input {self.input_type}, version int").parquet(
-                os.path.join(self.path, "_merged"))
-        except Exception:
-            return self.spark.createDataFrame([], f"input {self.input_type}, version int")
+        return read_or_empty(self.spark, os.path.join(self.path, "_merged"), f"input {self.input_type}, version int")
 
     def merged_inputs(self) -> DataFrame:
         return self._log().select("input").distinct()
