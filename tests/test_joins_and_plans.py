@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voyagelog.operators import cohort_join
-from voyagelog.plans import archive, journeys, lines, navigation
+from voyagelog.plans import archive, journeys, lines, navigation, traffic
 from voyagelog.sources.archive import archive_lines, cohort_lines
 from voyagelog.sources.cohort import cohort_keys
 
@@ -150,3 +150,9 @@ def test_row_level_orderings_never_window_by_user_or_session_alone(spark, sf001)
             first, second = (s.split("#")[0].strip() for s in spec)
             if first in ("guid", "session_id") and second.startswith(("ts_ms", "line")):
                 raise AssertionError(f"{job.__name__} orders a whole {first} in one window")
+
+
+def test_reports_without_the_text_do_not_shuffle_it(spark, sf0001):
+    plan = traffic.top_pages_daily(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    above_scan = plan[:plan.index("from_json")] if "from_json" in plan else plan
+    assert "first(line#" not in above_scan and "sha2" in plan

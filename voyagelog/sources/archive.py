@@ -33,14 +33,15 @@ def messages(spark: SparkSession, root: str, fields: Iterable[str] = CORE_FIELDS
              distinct_lines: bool = False) -> DataFrame:
     """Parsed messages of the archive.
 
-    ``distinct_lines`` keeps one row per identical line text before parsing
-    (identical lines parse identically, so this only removes redeliveries).
+    ``distinct_lines`` keeps one row per identical line text, told by its digest:
+    identical lines parse identically, so this only removes redeliveries. The text
+    itself is shuffled only for jobs that go on to use it.
     """
     cols = list(dict.fromkeys([*columns, "line"]))
-    lines = archive_lines(spark, root, cols)
+    msgs = parse_messages(archive_lines(spark, root, cols), fields, keep_corrupt=keep_corrupt)
     if distinct_lines:
-        lines = lines.dropDuplicates(["line"])
-    return parse_messages(lines, fields, keep_corrupt=keep_corrupt)
+        msgs = msgs.withColumn("__digest", F.sha2("line", 256)).dropDuplicates(["__digest"]).drop("__digest")
+    return msgs
 
 
 def cohort_lines(spark: SparkSession, root: str) -> DataFrame:
