@@ -92,7 +92,8 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                            pa.array([ids[4 * i:4 * j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "start", "ids"])
 
-    return (runs.join(shards, "shard").select((F.col("before") + F.col("first_id")).alias("start"), "doc_ids", "doc_tokens", "words")
+    # One row for each task that wrote: small enough to send, so that the coded ids aren't shuffled.
+    return (runs.join(F.broadcast(shards), "shard").select((F.col("before") + F.col("first_id")).alias("start"), "doc_ids", "doc_tokens", "words")
             .mapInArrow(decode, f"`{id_col}` {key_type}, start long, ids binary"))
 
 
