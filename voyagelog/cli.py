@@ -7,6 +7,7 @@ Examples::
     python -m voyagelog sampled-export /out/converted "/logs/2024/**/*" /out/export
     python -m voyagelog log-profile "/logs/2024/01/15/**/*" /out/distinct-lines
     python -m voyagelog date-window /logs 2024-01-15 --days-back 1
+    python -m voyagelog window-buyers /logs 2024-01-15 /out/buyers --days-back 1
 
 Inputs are comma-joined roots or globs of archived text files (one JSON
 message per line); cohorts are text files of GUIDs, one per line. Outputs
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from voyagelog.functions.messages import parse_messages
 from voyagelog.plans.journeys import converted_users_of, ranked_paths_of, sampled_messages_of
 from voyagelog.plans.lines import log_profile_of, write_log_profile
+from voyagelog.plans.window_buyers import run_window_buyer_export
 from voyagelog.sources.archive import date_window_glob, scan_nested_glob
 from voyagelog.sources.cohort import read_key_list
 from voyagelog.sources.sinks import sink_per_key, sink_ranked_pairs, sink_text
@@ -52,6 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     p = sub.add_parser("date-window", help="print the glob of the archive days ending at END")
     p.add_argument("base"), p.add_argument("end", type=dt.date.fromisoformat)
     p.add_argument("--days-back", type=int, default=1)
+    p = sub.add_parser("window-buyers", help="buyers of the archive days ending at END, and their messages in time order")
+    p.add_argument("base"), p.add_argument("end", type=dt.date.fromisoformat), p.add_argument("output")
+    p.add_argument("--days-back", type=int, default=1)
     for p in sub.choices.values():
         p.add_argument("--overwrite", action="store_true")
     return parser
@@ -76,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
         sink_per_key(rows, args.output, "guid", "line", ("ts_ms", "line"), mode)
     elif args.job == "log-profile":
         print(write_log_profile(log_profile_of(text_archive(spark, args.input), args.literal), args.output))
+    elif args.job == "window-buyers":
+        run_window_buyer_export(spark, args.base, args.end, args.output, args.days_back, mode)
     return 0
 
 

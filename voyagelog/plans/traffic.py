@@ -240,3 +240,49 @@ SELECT {UTC_DAY_SQL} AS day, TRY_CAST(json_extract_string(line, '$.context.site.
   count(DISTINCT guid) AS users
 FROM msgs WHERE is_object AND guid IS NOT NULL AND ts_ms IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------------------ active users
+
+#: Calendar days that each measure of the audience looks back, its own day included.
+ACTIVE_WINDOWS = {"dau": 1, "wau": 7, "mau": 30}
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active users of every day with a message, and the share of daily in monthly ones.
+
+    A user's active day counts from that day until the window has passed or the next
+    active day takes over. So each adds one start and one end per measure, and running
+    totals over one row per day give the number of distinct users, without repeating a
+    user for every day of a window.
+    """
+    msgs = src.messages(spark, root, ["guid", "ts_ms"], columns=[])
+    active = (msgs.select("guid", utc_day(F.col("ts_ms")).alias("day"))
+              .where(F.col("guid").isNotNull() & F.col("day").isNotNull()).distinct())
+    following = F.lead("day").over(Window.partitionBy("guid").orderBy("day"))
+
+    def change(day, users: dict[str, int]):
+        return F.struct(day.alias("day"), *(F.lit(users.get(m, 0)).alias(m) for m in ACTIVE_WINDOWS))
+
+    ends = [change(F.least("following", F.date_add("start", n)), {m: -1}) for m, n in ACTIVE_WINDOWS.items()]
+    starts = change(F.col("start"), dict.fromkeys(ACTIVE_WINDOWS, 1))
+    changes = (active.select(F.col("day").alias("start"), following.alias("following"))
+               .select(F.inline(F.array(starts, *ends)))
+               .groupBy("day").agg(*(F.sum(m).alias(m) for m in ACTIVE_WINDOWS)))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)   # one row per day
+    totals = changes.select("day", *(F.sum(m).over(so_far).alias(m) for m in ACTIVE_WINDOWS)).where(F.col("dau") > 0)
+    return totals.select("*", (F.col("dau") / F.col("mau")).alias("stickiness"))
+
+
+ROLLING_ACTIVE_USERS_SQL = f"""
+WITH {MESSAGES_CTE_SQL},
+a AS (SELECT DISTINCT guid, {UTC_DAY_SQL} AS day FROM msgs WHERE is_object AND guid IS NOT NULL
+      AND ts_ms BETWEEN -62135596800000 AND 253402300799999),
+d AS (SELECT DISTINCT day FROM a),
+n AS (
+  SELECT d.day, count(DISTINCT guid) FILTER (WHERE a.day = d.day) AS dau,
+    count(DISTINCT guid) FILTER (WHERE a.day > d.day - 7) AS wau, count(DISTINCT guid) AS mau
+  FROM d JOIN a ON a.day <= d.day AND a.day > d.day - 30 GROUP BY d.day
+)
+SELECT day, dau, wau, mau, dau / mau AS stickiness FROM n
+"""

@@ -118,23 +118,30 @@ def scan_text_date_window(spark: SparkSession, base: str, end: dt.date, days_bac
             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")))
 
 
+def table_date_window(spark: SparkSession, root: str, end: dt.date | str, days_back: int = 1) -> DataFrame:
+    """All columns of the archive rows filed under the days ``end - days_back`` .. ``end``.
+
+    The range predicate on ``archive_date`` reaches the Parquet scan (row-group
+    statistics; directory pruning when the table is partitioned by date).
+    """
+    if isinstance(end, str):
+        end = dt.date.fromisoformat(end)
+    days = window_days(end, days_back)
+    return load_table(spark, root, MESSAGES_TABLE).where(F.col("archive_date").between(F.lit(days[0]), F.lit(days[-1])))
+
+
 def scan_date_window(spark: SparkSession, root: str, end: dt.date | str | None = None,
                      days_back: int = 1) -> DataFrame:
     """Archive rows filed under the days ``end - days_back`` .. ``end`` (arrival dates).
 
-    The range predicate on ``archive_date`` reaches the Parquet scan (row-group
-    statistics; directory pruning when the table is partitioned by date). With
-    no ``end`` the latest archive date present is used.
+    With no ``end`` the latest archive date present is used.
     """
     if days_back < 0:
         raise ValueError("days_back must not be negative")
-    table = load_table(spark, root, MESSAGES_TABLE)
+    columns = ["archive_date", "archive_hour", "file_path", "line_no", "line"]
     if end is None:
+        table = load_table(spark, root, MESSAGES_TABLE)
         end = table.agg(F.max("archive_date")).first()[0]
         if end is None:
-            return table.select("archive_date", "archive_hour", "file_path", "line_no", "line").limit(0)
-    if isinstance(end, str):
-        end = dt.date.fromisoformat(end)
-    start = end - dt.timedelta(days=days_back)
-    return (table.where(F.col("archive_date").between(F.lit(start), F.lit(end)))
-            .select("archive_date", "archive_hour", "file_path", "line_no", "line"))
+            return table.select(*columns).limit(0)
+    return table_date_window(spark, root, end, days_back).select(*columns)
