@@ -174,3 +174,25 @@ def test_co_view_pairs_match_brute_force(spark, large_session):
     want = {k: v for k, v in counts.items() if v >= 3}
     got = {(r.hotel_a, r.hotel_b): r.sessions for r in co_view_pairs(views, 3, large_session).collect()}
     assert got == want
+
+
+def test_demand_forecast_is_as_good_as_the_recent_mean(spark, sf001):
+    import datetime as dt
+
+    from voyagelog.functions.messages import utc_day
+    from voyagelog.plans.hotels import region_demand_forecast
+    from voyagelog.plans.travel import search_region
+    from voyagelog.sources.archive import messages
+
+    start = dt.date(2024, 2, 26)
+    msgs = messages(spark, sf001, ["action", "ts_ms", "entity_raw"], columns=[], distinct_lines=True).where("action = 'SEARCH'")
+    found = msgs.select(search_region(F.col("entity_raw")).alias("region"), utc_day(F.col("ts_ms")).alias("day")).collect()
+    searches = [(r.region, r.day) for r in found if r.region is not None and r.day is not None]
+    regions = {r for r, day in searches if day < start}
+    days = [start + dt.timedelta(days=i) for i in range(7)]
+    forecast = {(r.region_id, r.day): r.searches_est for r in region_demand_forecast(spark, sf001, start).collect()}
+    assert set(forecast) == {(r, d) for r in regions for d in days}
+    recent = [r for r, day in searches if start - dt.timedelta(days=28) <= day < start]
+    error = sum((x - searches.count(k)) ** 2 for k, x in forecast.items())
+    plain = sum((recent.count(r) / 28 - searches.count((r, d))) ** 2 for r in regions for d in days)
+    assert min(forecast.values()) >= 0 and error <= 1.05 * plain

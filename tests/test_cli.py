@@ -58,3 +58,16 @@ def test_command_line_jobs(spark, tmp_path, capsys):
 
     cli.main(["date-window", logs, "2024-01-01", "--days-back", "1"])
     assert capsys.readouterr().out.strip() == f"{logs}/{{2023/12/31,2024/01/01}}/*/*"
+
+
+def test_window_buyers_reads_only_its_days(spark, tmp_path):
+    logs = _archive(tmp_path)
+    out = str(tmp_path / "buyers")
+    cli.main(["window-buyers", logs, "2024-01-16", out])
+    assert [r.value for r in spark.read.text(os.path.join(out, "buyers")).collect()] == [GUID_A]
+    for guid, lines in ((GUID_A, [HOUR_1[1], HOUR_1[0]]), (GUID_B, HOUR_2)):
+        (part,) = glob.glob(os.path.join(out, "messages", f"guid={guid}", "part-*"))
+        assert open(part).read().split("\n")[:-1] == lines
+    empty = str(tmp_path / "nobody")
+    cli.main(["window-buyers", logs, "2024-02-16", empty])
+    assert spark.read.text(os.path.join(empty, "buyers")).count() == 0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 
 from pyspark.sql import functions as F
 
@@ -88,9 +88,14 @@ def test_streams_restart_from_checkpoints_with_exact_results(spark, sf001, tmp_p
     assert sorted(r.guid for r in conf.collect()) == sorted(r.guid for r in journeys.converted_users(spark, sf001).collect())
     pages = spark.read.schema(jobs.PAGE_COUNTS_SCHEMA).parquet(out["pages"])
     assert pages.count() == pages.select("hour", "page_name").distinct().count()
-    users = spark.read.schema(jobs.USER_CONFIRMATIONS_SCHEMA).parquet(out["users"])
+    users = jobs.user_confirmations(spark, out["users"])
+    assert users.count() == users.select("guid").distinct().count()
     assert users.agg(F.sum("confirmations")).first()[0] == conf.count()
-    assert os.path.isdir(os.path.join(out["dedup"], "_spark_metadata"))
+    copies = str(tmp_path / "landing" / "again")
+    spark.read.parquet(f"{sf001}/ui_messages.parquet").select(*ARCHIVE_COLS).write.parquet(copies)   # all delivered again
+    jobs.await_all(jobs.stream_dedup_lines(spark, landing, out["dedup"], out["dedup"] + "_ck"))
+    again = spark.read.parquet(out["dedup"])
+    assert rows(again, "file_path", "line_no") == rows(line_jobs.dedup_messages(spark, sf001), "file_path", "line_no")
 
 
 def test_event_time_streams_emit_only_closed_windows_with_batch_values(spark, sf001, tmp_path):
@@ -104,8 +109,9 @@ def test_event_time_streams_emit_only_closed_windows_with_batch_values(spark, sf
     jobs.await_all(jobs.stream_watermarked_counts(spark, landing, counts_out, counts_out + "_ck"))
     jobs.await_all(jobs.stream_gap_sessions(spark, landing, sessions_out, sessions_out + "_ck"))
 
-    msgs = parse_messages(archive_lines(spark, sf001, ["line"]), ["ts_ms", "page_name"], keep_corrupt=False)
+    msgs = parse_messages(archive_lines(spark, sf001, ["line", "received_at"]), ["ts_ms", "page_name"], keep_corrupt=False)
     msgs = msgs.where(F.col("ts_ms").isNotNull() & F.col("page_name").isNotNull())
+    msgs = msgs.where(F.timestamp_millis("ts_ms") <= F.col("received_at") + F.expr("INTERVAL 1 HOUR"))
     batch = {(str(r.hour), r.page_name): r.views for r in
              msgs.groupBy(utc_hour(F.col("ts_ms")).alias("hour"), "page_name").count()
              .withColumnRenamed("count", "views").collect()}
@@ -126,3 +132,39 @@ def test_event_time_streams_emit_only_closed_windows_with_batch_values(spark, sf
     for r in got:
         w = want[(r.guid, r.start_ts)]
         assert (r.end_ts, r.n_messages, r.converted) == (w.end_ts, w.n_messages, w.converted)
+
+
+def _message(session, ts, page, note=""):
+    return json.dumps({"context": {"sessionId": session}, "utcTimestamp": ts, "pageInfo": {"pageName": page}, "note": note})
+
+
+def test_session_paths_are_corrected_by_late_messages(spark, tmp_path):
+    # Made-up messages: a booking whose second page and true first confirmation arrive late.
+    rounds = [
+        [_message("a", 10, "home"), _message("a", 30, "Confirmation.late"), _message("a", 40, "after"), _message("b", 5, "home")],
+        [_message("a", 20, "search"), _message("a", 10, "home"), _message("a", 10, "home", "other text")],
+        [_message("a", 25, "Confirmation"), _message("b", 6, "exit")],
+    ]
+    expected = [["home", "Confirmation.late"], ["home", "home", "search", "Confirmation.late"],
+                ["home", "home", "search", "Confirmation"]]
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "paths")
+    for i, (lines, pages) in enumerate(zip(rounds, expected, strict=True)):
+        day = dt.date(2024, 1, 1)
+        rows_in = [(f"f{i}", n, day, i, dt.datetime(2024, 1, 1, i), line) for n, line in enumerate(lines)]
+        spark.createDataFrame(rows_in, jobs.ARCHIVE_SCHEMA).write.mode("append").parquet(landing)
+        jobs.await_all(jobs.stream_session_paths(spark, landing, sink, sink + "_ck"))
+        (row,) = jobs.session_paths(spark, sink).collect()
+        assert (row.session_id, row.pages) == ("a", pages)
+    assert row.confirmed_ts == 25
+
+
+def test_fast_clocks_are_set_aside(spark, tmp_path):
+    # Made-up messages: one clock a year ahead, one outside the calendar, one right.
+    arrival = dt.datetime(2024, 1, 1, 12)
+    now = int(arrival.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    times = [now + 365 * 86_400_000, 9 * 10**18, now]
+    rows_in = [("f", n, arrival.date(), 12, arrival, _message("a", ts, "home")) for n, ts in enumerate(times)]
+    landing, sink = str(tmp_path / "landing"), str(tmp_path / "fast")
+    spark.createDataFrame(rows_in, jobs.ARCHIVE_SCHEMA).write.parquet(landing)
+    jobs.await_all(jobs.stream_fast_clocks(spark, landing, sink, sink + "_ck"))
+    assert sorted(r.line_no for r in spark.read.parquet(sink).collect()) == [0, 1]
