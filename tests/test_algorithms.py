@@ -132,9 +132,8 @@ def test_segments_cover_every_user_with_pages(spark, sf001):
     assert segs.count() == segs.select("guid").distinct().count() == users
 
 
-@pytest.mark.parametrize("light_views", [50, 1])
-def test_recommendations_skip_viewed_hotels(spark, sf001, light_views):
-    recs = models.hotel_recommendations(spark, sf001, k=5, light_views=light_views)
+def test_recommendations_skip_viewed_hotels(spark, sf001):
+    recs = models.hotel_recommendations(spark, sf001, k=5)
     from voyagelog.plans.travel import listings
     from voyagelog.sources.archive import messages
     viewed = (messages(spark, sf001, ["guid", "action", "entity_raw"], columns=[])
@@ -154,8 +153,7 @@ def test_sequential_patterns_meet_support(spark, sf001):
     assert pats and all(p.support >= 0.3 - 1e-12 for p in pats)
 
 
-@pytest.mark.parametrize("large_session", [1, 2, 3, 100])
-def test_co_view_pairs_match_brute_force(spark, large_session):
+def test_co_view_pairs_match_brute_force(spark):
     import itertools
     import random
 
@@ -172,7 +170,7 @@ def test_co_view_pairs_match_brute_force(spark, large_session):
         for a, b in itertools.combinations(sorted(hs), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     want = {k: v for k, v in counts.items() if v >= 3}
-    got = {(r.hotel_a, r.hotel_b): r.sessions for r in co_view_pairs(views, 3, large_session).collect()}
+    got = {(r.hotel_a, r.hotel_b): r.sessions for r in co_view_pairs(views, 3).collect()}
     assert got == want
 
 
@@ -196,3 +194,17 @@ def test_demand_forecast_is_as_good_as_the_recent_mean(spark, sf001):
     error = sum((x - searches.count(k)) ** 2 for k, x in forecast.items())
     plain = sum((recent.count(r) / 28 - searches.count((r, d))) ** 2 for r in regions for d in days)
     assert min(forecast.values()) >= 0 and error <= 1.05 * plain
+
+
+def test_schema_merges_all_days(spark, tmp_path):
+    import datetime as dt
+
+    from voyagelog.plans.archive import schema_inference
+
+    # Made-up messages: the second day brings a new field, the third is like the second.
+    lines = ['{"a":1}', '{"a":1,"b":{"c":"x"}}', '{"a":2,"b":{"c":"y"}}']
+    rows = [(dt.date(2024, 1, i + 1), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, "archive_date date, line string").write.parquet(str(tmp_path / "ui_messages.parquet"))
+    got = {r.archive_date and r.archive_date.day: r for r in schema_inference(spark, str(tmp_path)).collect()}
+    assert {k: (r.messages, r.changed) for k, r in got.items()} == {None: (3, False), 1: (1, False), 2: (1, True), 3: (1, False)}
+    assert got[None].schema == got[2].schema != got[1].schema

@@ -34,7 +34,7 @@ HOUR_MS = 3_600_000
 
 def positions(df: DataFrame, key: str, ts: str = "ts_ms", tiebreak: Sequence[str] = ("line",),
               name: str = "step", split_ms: int = HOUR_MS, running: dict[str, str] | None = None,
-              following: Sequence[str] = ()) -> DataFrame:
+              following: Sequence[str] = (), forget: Sequence[str] = ()) -> DataFrame:
     """Add the 1-based position of each row within its key, ordered by ``ts`` then ``tiebreak``.
 
     Rows need non-null ``key`` and ``ts``. Fully identical rows get distinct,
@@ -42,7 +42,8 @@ def positions(df: DataFrame, key: str, ts: str = "ts_ms", tiebreak: Sequence[str
     columns whose running total (up to and including the row) is added the
     same way: a total inside the hour plus the totals of earlier hours.
     ``following`` columns also get ``<c>_next`` and ``<c>_next2`` as in
-    :func:`with_following`, from the same single pass.
+    :func:`with_following`, from the same single pass. ``forget`` names columns that
+    the order needs but not the caller: they are never written.
     """
     running = running or {}
     part = F.floor(F.col(ts) / F.lit(split_ms)).cast("bigint")
@@ -54,7 +55,7 @@ def positions(df: DataFrame, key: str, ts: str = "ts_ms", tiebreak: Sequence[str
     if following:
         local = _add_leads(local, local_w, following)
     ensure_checkpoint_dir(df.sparkSession)
-    local = local.checkpoint()
+    local = local.drop(*forget).checkpoint()
     sizes = local.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__n"),
                                              *[F.sum(col).alias(f"__tot_{out}") for out, col in running.items()])
     earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,20 +111,22 @@ def _resolve_leads(local: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 
 def with_following(df: DataFrame, key: str, columns: Sequence[str], ts: str = "ts_ms",
-                   tiebreak: Sequence[str] = ("line",), split_ms: int = HOUR_MS) -> DataFrame:
+                   tiebreak: Sequence[str] = ("line",), split_ms: int = HOUR_MS,
+                   forget: Sequence[str] = ()) -> DataFrame:
     """Add ``<c>_next`` and ``<c>_next2``: the ``columns`` of the next and second-next row within the key.
 
     ``lead`` runs inside ``(key, hour)``; the last two rows of an hour take
     their followers from the first two rows of the key's later hours, read
     from a table with one row per key and hour. Only that small table is
-    ordered per key, so a very active key is never held by one task.
+    ordered per key, so a very active key is never held by one task. ``forget``
+    is as in :func:`positions`.
     """
     part = F.floor(F.col(ts) / F.lit(split_ms)).cast("bigint")
     w = Window.partitionBy(key, "__part").orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
     local = df.withColumn("__part", part).withColumn("__local", F.row_number().over(w))
     local = _add_leads(local, w, columns)
     ensure_checkpoint_dir(df.sparkSession)
-    local = local.checkpoint()
+    local = local.drop(*forget).checkpoint()
     return _resolve_leads(local, key, columns).drop("__part", "__local")
 
 

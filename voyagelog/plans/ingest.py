@@ -237,7 +237,9 @@ def upsert_cohort_list(spark: SparkSession, cohort_lines: DataFrame, table: Vers
         return False
     rows = cohort_src.keyed_cohort_rows(cohort_lines.where(F.col("list_name") == list_name))
     if rejects_dir:
-        rows.where(~F.col("is_key")).select("list_name", "line").write.mode("append").parquet(rejects_dir)
+        # A folder for each list, so that a retry replaces its rejects.
+        (rows.where(~F.col("is_key")).select("list_name", "line").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("list_name").parquet(rejects_dir))
     inc = (rows.where("is_key").groupBy(F.col("key").alias("guid"))
            .agg(F.array(F.lit(list_name)).alias("lists"), F.count(F.lit(1)).alias("n_rows")))
     table.commit(merge_cohort_lists(table.read(), inc), [list_name])

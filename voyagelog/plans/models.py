@@ -10,6 +10,8 @@ seeded hash of their identity, so the split is the same on every run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -184,43 +186,39 @@ def sequential_page_patterns(spark: SparkSession, root: str, min_support: float
 
 # ------------------------------------------------------------------ hotel recommendations
 
-def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int = 12, seed: int = 0,
-                          light_views: int = 50) -> DataFrame:
+def hotel_recommendations(spark: SparkSession, root: str, k: int = 10, rank: int = 12, seed: int = 0) -> DataFrame:
     """Top ``k`` hotels per user that the user has not viewed, from implicit-feedback ALS.
 
     The factor model learns co-viewing across all users. To keep exactly
     ``k`` unviewed hotels after removing viewed ones, a user who viewed ``v``
-    hotels needs its top ``k + v`` items. Users are split by ``v``: users
-    with at most ``light_views`` viewed hotels get ``k + light_views``
-    candidates, and the few heavier users get ``k`` plus the largest ``v``
-    among them, so one very active user does not inflate everyone's list.
+    hotels needs the top ``k + v``. Users are asked for together if their ``v`` has
+    the same number of binary digits, so nobody's list is more than about twice as
+    long as needed, and the catalogue bounds the number of such groups.
     """
     ensure_checkpoint_dir(spark)
     msgs = src.messages(spark, root, ["guid", "action", "entity_raw"], columns=[])
     views = (msgs.where((F.col("action") == "VIEW_DETAIL") & F.col("guid").isNotNull())
              .select("guid", F.explode(listings(F.col("entity_raw"))).alias("h"))
-             .select("guid", F.col("h.hotel_id").cast("int").alias("hotel_id")).where(F.col("hotel_id").isNotNull())
+             .select("guid", F.col("h.hotel_id").alias("hotel_id")).where(F.col("hotel_id").isNotNull())
              .groupBy("guid", "hotel_id").agg(F.count(F.lit(1)).cast("float").alias("n"))).checkpoint()
-    users = views.groupBy("guid").agg(F.count(F.lit(1)).alias("viewed"))
+    users = views.groupBy("guid").agg(F.length(F.bin(F.count(F.lit(1)))).alias("digits"))
     ids = (users.join(dense_ids(users, "guid", "uid"), "guid")
-           .select("guid", "viewed", F.col("uid").cast("int").alias("uid")).checkpoint())
-    ratings = views.join(ids.select("guid", "uid"), "guid")
-    als = ALS(userCol="uid", itemCol="hotel_id", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
+           .select("guid", "digits", F.col("uid").cast("int").alias("uid")).checkpoint())
+    items = dense_ids(views, "hotel_id", "item").select("hotel_id", F.col("item").cast("int")).checkpoint()
+    ratings = views.join(ids.select("guid", "uid"), "guid").join(items, "hotel_id").select("uid", "item", "n")
+    als = ALS(userCol="uid", itemCol="item", ratingCol="n", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.1, alpha=2.0, seed=seed, coldStartStrategy="drop", checkpointInterval=5)
     model = als.fit(ratings)
-    light = ids.where(F.col("viewed") <= light_views).select("uid")
-    heavy = ids.where(F.col("viewed") > light_views)
-    heavy_max = heavy.agg(F.max("viewed")).first()[0]
-    recs = model.recommendForUserSubset(light, k + light_views)
-    if heavy_max is not None:
-        recs = recs.unionByName(model.recommendForUserSubset(heavy.select("uid"), k + int(heavy_max)))
+    groups = sorted(r.digits for r in ids.select("digits").distinct().collect())
+    recs = reduce(DataFrame.unionByName, (
+        model.recommendForUserSubset(ids.where(F.col("digits") == n).select("uid"), k + 2**n - 1) for n in groups))
     scored = (recs.select("uid", F.explode("recommendations").alias("r"))
-              .select("uid", F.col("r.hotel_id").alias("hotel_id"), F.col("r.rating").alias("score")))
-    unseen = scored.join(ratings.select("uid", "hotel_id"), ["uid", "hotel_id"], "left_anti")
+              .select("uid", F.col("r.item").alias("item"), F.col("r.rating").alias("score")))
+    unseen = scored.join(ratings.select("uid", "item"), ["uid", "item"], "left_anti").join(items, "item")
     top = (unseen.withColumn("rank", F.row_number().over(Window.partitionBy("uid").orderBy(F.col("score").desc(),
                                                                                            "hotel_id")))
            .where(F.col("rank") <= k))
-    hotels = load_table(spark, root, "hotels").select(F.col("hotel_id").cast("int").alias("hotel_id"), "hotel_name")
+    hotels = load_table(spark, root, "hotels").select("hotel_id", "hotel_name")
     return (top.join(ids.select("guid", "uid"), "uid").join(hotels, "hotel_id", "left")
-            .select("guid", F.col("rank").cast("int"), F.col("hotel_id").cast("bigint"), "hotel_name",
+            .select("guid", F.col("rank").cast("int"), "hotel_id", "hotel_name",
                     F.col("score").cast("double")))

@@ -92,7 +92,8 @@ def gap_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -
     """
     msgs = timed_user_messages(spark, root, ["page_name"], distinct_lines=True)
     msgs = msgs.select("guid", "ts_ms", "line", is_confirmation(F.col("page_name")).cast("bigint").alias("conf"))
-    steps = positions(msgs, "guid", name="pos", running={"conf_upto": "conf"}, following=["ts_ms"])
+    steps = positions(msgs, "guid", name="pos", running={"conf_upto": "conf"}, following=["ts_ms"],
+                      forget=["line"])
     ends = steps.where(F.col("ts_ms_next").isNull() | (F.col("ts_ms_next") - F.col("ts_ms") > gap_ms))
     firsts = steps.where(F.col("pos") == 1).select("guid", F.col("ts_ms").alias("first_ts"))
     w = Window.partitionBy("guid").orderBy("pos")
@@ -198,7 +199,7 @@ def page_steps(spark: SparkSession, root: str, extra=(), need_guid: bool = False
     if need_guid:
         msgs = msgs.where(F.col("guid").isNotNull())
     steps = with_following(msgs.select("session_id", "ts_ms", "line", "page_name", *extra), "session_id",
-                           ["page_name", "ts_ms"])
+                           ["page_name", "ts_ms"], forget=["line"])
     return steps.select("session_id", "ts_ms", "page_name", *extra,
                         F.col("page_name_next").alias("next_page"), F.col("ts_ms_next").alias("next_ts"),
                         F.col("page_name_next2").alias("next_page2"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import (MESSAGES_CTE_SQL, is_confirmation, site_id, sub_parse,
                                           utc_day, utc_month)
-from voyagelog.session import load_table
+from voyagelog.session import load_table, materialize
 from voyagelog.sources import archive as src
 
 PRICE = "struct<currency:string,amount:string>"
@@ -129,56 +129,31 @@ FROM q WHERE amount IS NOT NULL AND currency IS NOT NULL GROUP BY hotel_id, curr
 """
 
 
-def co_view_pairs(views: DataFrame, min_sessions: int = 3, large_session: int = 200) -> DataFrame:
+def co_view_pairs(views: DataFrame, min_sessions: int = 3) -> DataFrame:
     """``hotel_a, hotel_b, sessions`` for hotel pairs sharing at least ``min_sessions`` sessions.
 
-    ``views`` holds distinct ``(session_id, hotel_id)``. Exact, and bounded for
-    sessions that view very many hotels:
-
-    * hotels in fewer than ``min_sessions`` sessions cannot be in a result pair
-      and are removed first;
-    * pairs are enumerated inside sessions of at most ``large_session`` hotels
-      only; the large sessions then add their count to those pairs through two
-      membership joins, without pairing their hotels;
-    * a pair seen in no small session can only qualify through
-      ``min_sessions`` large sessions, so only hotels present in that many
-      large sessions are paired inside large sessions.
+    ``views`` holds distinct ``(session_id, hotel_id)``. Hotels in fewer sessions than that
+    can't be in a result pair and go first. The rest is written once and joined to itself by
+    session; pairs are counted before they are shuffled, so what moves is bounded by the
+    square of the hotel catalogue, however many sessions there are.
     """
     support = views.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("s")).where(F.col("s") >= min_sessions)
-    views = views.join(support.select("hotel_id"), "hotel_id", "left_semi")
-    sizes = views.groupBy("session_id").agg(F.count(F.lit(1)).alias("size"))
-    small = views.join(sizes.where(F.col("size") <= large_session).select("session_id"), "session_id", "left_semi")
-    large = views.join(sizes.where(F.col("size") > large_session).select("session_id"), "session_id", "left_semi")
-
-    def pairs_within(v: DataFrame) -> DataFrame:
-        a = v.select("session_id", F.col("hotel_id").alias("hotel_a"))
-        b = v.select("session_id", F.col("hotel_id").alias("hotel_b"))
-        return (a.join(b, "session_id").where(F.col("hotel_a") < F.col("hotel_b"))
-                .groupBy("hotel_a", "hotel_b").agg(F.count(F.lit(1)).alias("n")))
-
-    from_small = pairs_within(small)
-    in_large_a = large.select(F.col("session_id").alias("ls"), F.col("hotel_id").alias("hotel_a"))
-    in_large_b = large.select(F.col("session_id").alias("ls"), F.col("hotel_id").alias("hotel_b"))
-    large_for_small = (from_small.select("hotel_a", "hotel_b").join(in_large_a, "hotel_a")
-                       .join(in_large_b, ["ls", "hotel_b"])
-                       .groupBy("hotel_a", "hotel_b").agg(F.count(F.lit(1)).alias("nl")))
-    seen_small = (from_small.join(large_for_small, ["hotel_a", "hotel_b"], "left")
-                  .select("hotel_a", "hotel_b", (F.col("n") + F.coalesce("nl", F.lit(0))).alias("sessions")))
-    large_support = large.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("s")).where(F.col("s") >= min_sessions)
-    only_large = (pairs_within(large.join(large_support.select("hotel_id"), "hotel_id", "left_semi"))
-                  .join(from_small.select("hotel_a", "hotel_b"), ["hotel_a", "hotel_b"], "left_anti")
-                  .select("hotel_a", "hotel_b", F.col("n").alias("sessions")))
-    return seen_small.unionByName(only_large).where(F.col("sessions") >= min_sessions)
-
-
-def co_viewed_hotels(spark: SparkSession, root: str, min_sessions: int = 3, large_session: int = 200) -> DataFrame:
+    known = materialize(views.join(support.select("hotel_id"), "hotel_id", "left_semi"), "hotel-views")
+    a = known.select("session_id", F.col("hotel_id").alias("hotel_a"))
+    b = known.select("session_id", F.col("hotel_id").alias("hotel_b"))
+    return (a.join(b, "session_id").where(F.col("hotel_a") < F.col("hotel_b"))
+            .groupBy("hotel_a", "hotel_b").agg(F.count(F.lit(1)).alias("sessions"))
+            .where(F.col("sessions") >= min_sessions))
+
+
+def co_viewed_hotels(spark: SparkSession, root: str, min_sessions: int = 3) -> DataFrame:
     """Hotel pairs viewed in detail within the same session, in at least ``min_sessions`` sessions."""
     msgs = src.messages(spark, root, ["entity_raw", "session_id", "action"], columns=[])
     views = (msgs.where((F.col("action") == "VIEW_DETAIL") & F.col("session_id").isNotNull())
              .select("session_id", F.explode(listings(F.col("entity_raw"))).alias("h"))
              .select("session_id", F.col("h.hotel_id").alias("hotel_id"))
              .where(F.col("hotel_id").isNotNull()).distinct())
-    return co_view_pairs(views, min_sessions, large_session)
+    return co_view_pairs(materialize(views, "session-hotels"), min_sessions)
 
 
 CO_VIEWED_HOTELS_SQL = f"""
