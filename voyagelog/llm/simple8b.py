@@ -23,15 +23,18 @@ def _selectors(values: np.ndarray) -> np.ndarray:
     """For each value, the selector of a word that starts there: the one that holds most."""
     n = len(values)
     at = np.arange(n)
-    room = np.minimum(BLOCK - at % BLOCK, n - at)
+    room = np.minimum(np.minimum(BLOCK - at % BLOCK, n - at), COUNTS.max()).astype(np.uint8)
     best = np.full(n, SINGLE, np.uint8)
     for selector in range(SINGLE - 1, 0, -1):
-        count = int(COUNTS[selector])
-        wide = np.concatenate(([0], np.cumsum(values >> np.uint64(BITS[selector]) != 0)))
-        fits = wide[np.minimum(at + count, n)] == wide[at]
+        count, seen = int(COUNTS[selector]), 1
+        fits = values >> np.uint64(BITS[selector]) == 0
+        while seen < min(count, n):                 # fits[i]: values i to i + seen - 1 are all small enough
+            more = min(seen, count - seen, n - seen)
+            fits = fits[:-more] & fits[more:]
+            seen += more
         if not fits.any():
             break
-        best[fits & (room >= count)] = selector
+        best[:len(fits)][fits & (room[:len(fits)] >= count)] = selector
     return best
 
 
@@ -49,7 +52,7 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     escaped = (values[starts] > PAYLOAD) & (selector == SINGLE)
     place = np.arange(len(starts)) + np.cumsum(escaped)
     words = np.zeros(len(starts) + int(escaped.sum()), np.uint64)
-    for s in np.unique(selector):
+    for s in np.flatnonzero(np.bincount(selector)):
         chosen = selector == s
         shifts = (np.arange(COUNTS[s]) * BITS[s]).astype(np.uint64)
         parts = (values[starts[chosen][:, None] + np.arange(COUNTS[s])] & PAYLOAD) << shifts
@@ -66,7 +69,7 @@ def decode(words: np.ndarray) -> np.ndarray:
     ends = np.cumsum(counts)
     starts = ends - counts
     out = np.empty(int(ends[-1]) if len(words) else 0, np.uint64)
-    for s in np.unique(selector):
+    for s in np.flatnonzero(np.bincount(selector)):
         if s == ESCAPE:
             continue
         chosen = selector == s

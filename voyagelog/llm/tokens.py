@@ -12,8 +12,10 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from itertools import islice
+from string import punctuation
+from struct import pack
+from unicodedata import normalize
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Spark already runs one task on each core.
@@ -56,6 +58,27 @@ class PieceCache:
         """Special tokens end what stands before them, so a text with one stays whole."""
         return [text] if self.special.search(text) else self.cut(text)
 
+    def parts(self, piece: str) -> tuple[str, ...]:
+        """A word and the punctuation behind it, which tokenizers keep apart, so that each word is encoded once.
+
+        A letter that lower case or normal form turns into one with a loose accent isn't kept apart.
+        """
+        word = piece.rstrip(punctuation)
+        if len(word) == len(piece) or not word or self.special.search(piece):
+            return (piece,)
+        return (word, piece[len(word):]) if normalize("NFC", word[-1]).lower()[-1].isalpha() else (piece,)
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Add the ids of new pieces."""
+        parts = {x: self.parts(x) for x in pieces}
+        new = list(set().union(*parts.values()).difference(self.known))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            ids = found.ids
+            self.known[part] = pack(f"<{len(ids)}I", *ids)
+        for piece, (first, *rest) in parts.items():
+            if rest:
+                self.known[piece] = self.known[first] + self.known[rest[0]]
+
     def ids(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text."""
         pieces = [self.split(x) for x in texts]
@@ -64,9 +87,7 @@ class PieceCache:
             if len(self.known) > KEPT_PIECES:                # pieces met early are the frequent ones
                 self.known = dict(islice(self.known.items(), KEPT_PIECES // 2))
                 new = set().union(*pieces).difference(self.known)
-            new = list(new)
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((x, np.array(e.ids, "<u4").tobytes()) for x, e in zip(new, found, strict=True))
+            self.learn(new)
         return [b"".join(map(self.known.__getitem__, x)) for x in pieces]
 
 
