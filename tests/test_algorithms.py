@@ -17,9 +17,9 @@ from voyagelog.plans.traffic import APPROX_DAILY_USERS_EXACT_SQL
 
 def test_page_rank_matches_power_iteration(spark, sf001):
     got = {r.page_name: r.rank for r in navigation.page_rank(spark, sf001).collect()}
-    edges = (navigation.transitions(spark, sf001, need_guid=True).where(F.col("from_page") != F.col("to_page"))
-             .groupBy("from_page", "to_page").count().collect())
-    nodes = sorted({e.from_page for e in edges} | {e.to_page for e in edges})
+    pairs = navigation.transitions(spark, sf001, need_guid=True).groupBy("from_page", "to_page").count().collect()
+    nodes = sorted({e.from_page for e in pairs} | {e.to_page for e in pairs})
+    edges = [e for e in pairs if e.from_page != e.to_page]
     idx = {p: i for i, p in enumerate(nodes)}
     n = len(nodes)
     m = np.zeros((n, n))

@@ -271,11 +271,26 @@ def dwell_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_dwell_time(spark: SparkSession, root: str) -> DataFrame:
-    """Per page: dwell count, mean, lower median and maximum."""
-    return (dwell_times(spark, root).groupBy("page_name")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("dwell_ms").alias("mean_ms"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY dwell_ms)").cast("bigint").alias("median_ms"),
-                 F.max("dwell_ms").alias("max_ms")))
+    """Per page: dwell count, mean, lower median and maximum.
+
+    Visits are counted by dwell and gathered by second (at most 1,000 dwells each). The
+    median is looked up in running totals over a page's seconds, so that a busy page
+    costs no more than its dwells differ.
+    """
+    by_second = (dwell_times(spark, root).groupBy("page_name", "dwell_ms").agg(F.count(F.lit(1)).alias("visits"))
+                 .groupBy("page_name", F.floor(F.col("dwell_ms") / 1000).alias("second"))
+                 .agg(F.sum("visits").alias("in_second"), F.sum(F.col("dwell_ms") * F.col("visits").cast("double")).alias("total"),
+                      F.max("dwell_ms").alias("longest"), F.sort_array(F.collect_list(F.struct("dwell_ms", "visits"))).alias("dwells")))
+    page = Window.partitionBy("page_name")
+    n = F.sum("in_second").over(page)
+    before = F.sum("in_second").over(page.orderBy("second")) - F.col("in_second")
+    seconds = by_second.select("page_name", "in_second", "dwells", n.alias("n"), (F.sum("total").over(page) / n).alias("mean_ms"),
+                               F.max("longest").over(page).alias("max_ms"), (F.ceil(n / 2) - before).alias("rank"))
+    start = F.struct(F.col("rank").alias("left"), F.lit(None).cast("bigint").alias("dwell_ms"))
+    median = F.aggregate("dwells", start, lambda a, d: F.when(a["left"] > 0, F.struct(
+        (a["left"] - d["visits"]).alias("left"), d["dwell_ms"].alias("dwell_ms"))).otherwise(a), lambda a: a["dwell_ms"])
+    return (seconds.where((F.col("rank") > 0) & (F.col("rank") <= F.col("in_second")))
+            .select("page_name", "n", "mean_ms", median.alias("median_ms"), "max_ms"))
 
 
 DWELL_CTE_SQL = """
@@ -472,57 +487,40 @@ SELECT 'last', last_channel, count(*) FROM b GROUP BY 2
 
 # ------------------------------------------------------------------ page rank
 
-def page_rank(spark: SparkSession, root: str, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 400, block: int = 20) -> DataFrame:
+def page_rank(spark: SparkSession, root: str, damping: float = 0.85, tol: float = 1e-10, block: int = 20) -> DataFrame:
     """PageRank of pages over the session transition graph (weights = transition counts).
 
-    Transitions are those of :func:`page_transitions` (messages with a user
-    GUID). The graph has one node per page name, so every table in the loop is small
-    and per-page. Each step reads the previous ranks once: a node's rank flows
-    along its out-edges in proportion to their weight, and a node without
-    out-edges sends its rank along a null-destination edge whose total is
-    spread evenly over all nodes. Steps are chained lazily in blocks; after each
-    block the ranks are checkpointed to the shared checkpoint folder (cutting
-    the lineage) and the L1 change of the block's last step is tested.
+    Transitions are those of :func:`page_transitions` (messages with a user GUID); a page
+    with none but to itself is ranked too. Every table in the loop has a row per page or
+    edge. A page without successors spreads its rank evenly over all pages. That
+    adds the same to each, as the share that every page gets anyway does, so it only scales the
+    result: the loop leaves it out, and the ranks are scaled to a sum of one at the end.
+
+    Steps are chained in blocks. After each, the ranks are checkpointed to the shared
+    folder and the change of the last step is tested; it shrinks by ``damping`` with every step.
     """
     ensure_checkpoint_dir(spark)
-    edges = (transitions(spark, root, need_guid=True).where(F.col("from_page") != F.col("to_page"))
-             .groupBy(F.col("from_page").alias("src"), F.col("to_page").alias("dst"))
-             .agg(F.count(F.lit(1)).cast("double").alias("w")))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    edges = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    nodes = (edges.select(F.col("src").alias("page")).union(edges.select(F.col("dst").alias("page")))
-             .distinct().checkpoint())
+    pairs = (transitions(spark, root, need_guid=True).groupBy(F.col("from_page").alias("src"), F.col("to_page").alias("dst"))
+             .agg(F.count(F.lit(1)).alias("w")).checkpoint())
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("page")).distinct().checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("page").alias("page_name"), F.lit(0.0).alias("rank"))
-    dangling = (nodes.join(edges.select(F.col("src").alias("page")), "page", "left_anti")
-                .select(F.col("page").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p")))
-    flows = edges.unionByName(dangling).checkpoint()
-    zeros = nodes.select(F.col("page").alias("dst"), F.lit(0.0).alias("x"))
-    everything = Window.partitionBy()
+    edges = pairs.where("src <> dst")
+    out = edges.groupBy("src").agg(F.sum("w").alias("out"))
+    flows = edges.join(out, "src").select("src", "dst", (damping * F.col("w") / F.col("out")).alias("p")).checkpoint()
+    base = nodes.withColumn("rank", F.lit(1.0 / n))
 
     def step(ranks: DataFrame) -> DataFrame:
-        moved = (flows.join(ranks.withColumnRenamed("page", "src"), "src")
-                 .select("dst", (F.col("rank") * F.col("p")).alias("x")))
-        inflow = moved.unionByName(zeros).groupBy("dst").agg(F.sum("x").alias("inflow"))
-        spread = F.sum(F.when(F.col("dst").isNull(), F.col("inflow")).otherwise(0.0)).over(everything) / n
-        rank = F.lit((1 - damping) / n) + F.lit(damping) * (F.col("inflow") + spread)
-        return (inflow.select(F.col("dst").alias("page"), rank.alias("rank"))
-                .where(F.col("page").isNotNull()))
-
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    done = 0
-    while done < max_iter:
-        current = ranks
+        moved = flows.join(ranks, F.col("src") == F.col("page")).select(F.col("dst").alias("page"), (F.col("rank") * F.col("p")).alias("rank"))
+        return moved.unionByName(base).groupBy("page").agg(F.sum("rank").alias("rank"))
+
+    ranks, change = base, tol
+    while change >= tol:
         for _ in range(block - 1):
-            current = step(current)
-        previous = current.checkpoint()
-        current = step(previous).checkpoint()
-        done += block
-        delta = (current.join(previous.withColumnRenamed("rank", "old"), "page")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = current
-        if delta is None or delta < tol:
-            break
-    return ranks.select(F.col("page").alias("page_name"), "rank")
+            ranks = step(ranks)
+        previous = ranks.checkpoint()
+        ranks = step(previous).checkpoint()
+        change, total = (ranks.join(previous.withColumnRenamed("rank", "old"), "page")
+                         .agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first())
+    return ranks.select(F.col("page").alias("page_name"), (F.col("rank") / total).alias("rank"))

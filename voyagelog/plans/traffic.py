@@ -2,7 +2,7 @@
 approximate dashboards, retention and per-site user samples.
 
 Approximate jobs use bounded-memory sketches (HyperLogLog++ for distinct
-users, a count-min style hash filter for heavy hitters) so their cost stays
+users, a frequent-items sketch for heavy hitters) so their cost stays
 flat as the number of users or addresses grows.
 """
 
@@ -152,34 +152,17 @@ def approx_daily_users(spark: SparkSession, root: str, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("guid", rsd).cast("double").alias("users_est")))
 
 
-def approx_heavy_ips(spark: SparkSession, root: str, threshold: float = 0.01, width: int = 2048,
-                     depth: int = 4) -> DataFrame:
-    """Client IPs carrying at least ``threshold`` of all traffic, found in bounded memory.
+def approx_heavy_ips(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
+    """Client IPs carrying at least ``threshold`` of all traffic, found in one pass and bounded memory.
 
-    A count-min style filter: each address hashes into one of ``width``
-    buckets in each of ``depth`` independent rows, and bucket totals are
-    aggregated (``depth * width`` groups, whatever the number of addresses).
-    An address can only be heavy if its bucket is heavy in every row, so the
-    rows are filtered against the few heavy buckets (broadcast, at most
-    ``1 / threshold`` per row) and exact counts are taken only for the
-    surviving candidates.
+    Spark's frequent-items sketch counts no address too low, and none too high by more than
+    a small part of ``threshold``, as it tracks a hundred times more addresses than can reach it.
     """
-    msgs = src.messages(spark, root, ["ip"], columns=[])
-    rows = msgs.where(F.col("ip").isNotNull()).select("ip")
-    buckets = [F.pmod(F.xxhash64(F.lit(i), F.col("ip")), F.lit(width)).alias(f"b{i}") for i in range(depth)]
-    hashed = rows.select("ip", *buckets)
-    total = rows.select(F.count(F.lit(1)).alias("t"))
-    counts = (hashed.select(F.explode(F.array(*[F.struct(F.lit(i).alias("row"), F.col(f"b{i}").alias("bucket"))
-                                               for i in range(depth)])).alias("x"))
-              .groupBy("x.row", "x.bucket").agg(F.count(F.lit(1)).alias("n")))
-    heavy = counts.where(F.col("n") >= F.lit(threshold) * total.scalar())
-    candidates = hashed
-    for i in range(depth):
-        hb = heavy.where(F.col("row") == i).select(F.col("bucket").alias(f"b{i}"))
-        candidates = candidates.join(F.broadcast(hb), f"b{i}", "left_semi")
-    exact = candidates.groupBy("ip").agg(F.count(F.lit(1)).alias("messages"))
-    share = F.col("messages") / total.scalar()
-    return (exact.where(share >= threshold)
+    msgs = src.messages(spark, root, ["ip"], columns=[]).where(F.col("ip").isNotNull())
+    most = int(2 / threshold)
+    found = msgs.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(ip, {most}, {50 * most})").alias("top"))
+    share = F.col("messages") / F.col("total")
+    return (found.select("total", F.inline("top").alias("ip", "messages")).where(share >= threshold)
             .select("ip", F.col("messages").cast("double").alias("messages_est"), share.alias("share_est")))
 
 
