@@ -59,3 +59,13 @@ def test_a_repaired_day_leaves_no_old_quarantine(spark, sf0001):
     ingest.run_archive_ingest(spark, line(1, GOOD).unionByName(line(2, GOOD)), good, bad, redo=True)
     assert spark.read.schema("line string, archive_date date").parquet(bad).count() == 0
     assert ingest.read_typed_table(spark, good).count() == 2
+
+
+def test_a_repeated_json_key_does_not_hide_the_rest(spark, sf0001):
+    root = scratch_path(spark, "keys")
+    twice = GOOD.replace('"utcTimestamp":1', '"utcTimestamp":1,"utcTimestamp":2')
+    spark.read.parquet(f"{sf0001}/ui_messages.parquet").limit(1).withColumn("line", F.lit(twice)).write.parquet(f"{root}/ui_messages.parquet")
+    assert [r.kind for r in archive.guid_format_check(spark, root).collect()] == ["malformed"]
+    found = {r.field: (r.present, r.json_type) for r in archive.field_presence_profile(spark, root).collect()}
+    assert found == {"context": (1, "object"), "context.user": (1, "object"), "utcTimestamp": (1, "number")}
+    assert "guid" in archive.schema_inference(spark, root).first().schema
