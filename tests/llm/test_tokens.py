@@ -18,7 +18,7 @@ from voyagelog.llm.token_files import TOKENIZER, read_token_files, write_token_f
 from voyagelog.session import scratch_path
 
 PARTS = ["a", "The", "b's", " ", "  ", "\n", "\n\n", "\t", "\x85", "\xa0", "1", "é", "́", "<|endoftext|>", ".", "!!", "\x1c", "\r\n",
-         "ß", "Σ", "字", "_", "　", "\x00", "½"]
+         "ß", "Σ", "İ", "क़", "'", "-", "字", "_", "　", "\x00", "½"]
 
 
 @pytest.mark.parametrize("file, split", [(P.TOKENIZER, tokens.split_at_spaces), (TOKENIZER, tokens.split_before_spaces)])
