@@ -41,6 +41,18 @@ def test_clean_texts_stay_and_junk_goes(spark):
     assert kept == {r[0] for r in clean}
 
 
+def test_rare_languages_keep_their_clean_texts(spark):
+    rng = random.Random(3)
+    rows = [(i, prose(rng), "en") for i in range(2000)] + [(3000 + i, prose(rng, "de"), "de") for i in range(19)]
+    rows += [(4000 + i, prose(rng, "de").replace("e", "ø"), "xx") for i in range(3)]      # too few for a reference
+    # Made-up junk: shouting in a language with a reference, one phrase over and over in one without.
+    rows += [(5000, prose(rng, "de").upper().replace(" ", "!! "), "de"), (5001, "again and again " * 60, "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(Q.language_references(docs)) == {"de", "en"}
+    dropped = {r.doc_id for r in Q.quality_rules(docs).where("NOT quality.kept").collect()}
+    assert dropped == {5000, 5001}
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     got = Q.quality_rules(odd_docs)
     assert got.columns == [*odd_docs.columns, "quality"] and got.count() == odd_docs.count()

@@ -8,9 +8,10 @@ if, for at least one language, the Jensen-Shannon distance of both histograms
 from the reference stays below a limit. Short texts give uneven histograms, so
 each comparison has a minimum length below which it isn't made.
 
-References are taken for languages with at least one in a hundred labelled
-documents. That bounds them to 100 languages of ``COMMON_WORDS`` words each,
-small enough to send to every task whatever the size of the corpus.
+Every language with enough text of its own gets a reference, however small its
+share of the corpus: ``COMMON_WORDS`` words and a few totals, small enough to
+send to every task. A text labelled with any other language can't be measured
+against its own kind, so it passes on the base rules alone.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ MIN_WORDS_COMMON = 50
 MAX_CLASS_DISTANCE = 0.27
 MAX_WORD_DISTANCE = 0.22
 CHANCE = 1.3
+#: A language with fewer labelled documents or words has no reference: a few odd texts would shape it.
+MIN_REFERENCE_DOCUMENTS = 10
+MIN_REFERENCE_WORDS = 2000
 #: Distinct words a task counts before it hands its counts on.
 FLUSH_WORDS = 300_000
 
@@ -100,7 +104,7 @@ def repeated_lines(text: str) -> int:
 
 
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, dict]:
-    """Per language: character-class counts, its most common words and their counts, over all its documents.
+    """Per language with enough text: character-class counts, its most common words and their counts, over all its documents.
 
     Rows without a text or language don't count. Each task adds up its own words,
     so what is shuffled is one row per distinct word and task.
@@ -140,10 +144,9 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
             totals.setdefault(row.lang, {})[row.item[1:]] = row.n
         else:
             common.setdefault(row.lang, []).append((row.item, row.n))
-    everything = sum(t["documents"] for t in totals.values())
     out = {}
     for lang, t in sorted(totals.items()):
-        if 100 * t["documents"] >= everything and common.get(lang):
+        if t["documents"] >= MIN_REFERENCE_DOCUMENTS and t["words"] >= MIN_REFERENCE_WORDS:
             named = common[lang]
             out[lang] = {"classes": [t[c] for c in CLASSES], "words": [w for w, _ in named],
                          "counts": [n for _, n in named] + [t["words"] - sum(n for _, n in named)]}
@@ -152,15 +155,16 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 def quality_profile(references: dict[str, dict], max_class_distance: float = MAX_CLASS_DISTANCE,
                     max_word_distance: float = MAX_WORD_DISTANCE):
-    """A column function: text to a struct of measures and the verdict ``kept``.
+    """A column function: text and its labelled language to a struct of measures and the verdict ``kept``.
 
-    A null text is an empty one and fails the base rules. Without references
-    (no document has a language) only the base rules apply.
+    A null text is an empty one and fails the base rules. Only the base rules apply
+    to a text labelled with a language that has no reference, and to all texts if
+    none has. A text without a label is measured against every reference.
     """
     known = [(lang, np.array(r["classes"], float), r["words"], np.array(r["counts"], float))
              for lang, r in references.items()]
 
-    def measure(text: str | None) -> tuple:
+    def measure(text: str | None, lang: str | None) -> tuple:
         text = text or ""
         tokens = words(text)
         n = len(tokens)
@@ -170,22 +174,22 @@ def quality_profile(references: dict[str, dict], max_class_distance: float = MAX
         failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
         classes, seen = class_counts(text), Counter(text.lower().split())
         total, nearest = sum(seen.values()), (float("inf"), None, None, None)
-        for lang, class_reference, names, word_reference in known:
+        for name, class_reference, names, word_reference in known:
             by_class = distance(classes, class_reference) if len(text) >= MIN_CHARS_CLASSES else 0.0
             by_word = 0.0
             if total >= MIN_WORDS_COMMON:
                 counts = [seen[w] for w in names]
                 by_word = distance(np.array([*counts, total - sum(counts)], float), word_reference)
             worst = max(by_class / max_class_distance, by_word / (max_word_distance + CHANCE / max(1, n) ** 0.5))
-            nearest = min(nearest, (worst, lang, by_class, by_word))
-        good = not known or nearest[0] <= 1
+            nearest = min(nearest, (worst, name, by_class, by_word))
+        good = not known or nearest[0] <= 1 or (lang is not None and lang not in references)
         return *base, failed, good and not failed, nearest[2], nearest[3], nearest[1]
 
     names = [x.split()[0] for x in PROFILE_TYPE.split(", ")]
 
     @F.pandas_udf(PROFILE_TYPE)
-    def profile(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(x) for x in texts], columns=names)
+    def profile(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([measure(*x) for x in zip(texts, langs, strict=True)], columns=names)
 
     return profile
 
@@ -198,7 +202,7 @@ def quality_rules(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     their names. An existing column named ``output`` is replaced.
     """
     profile = quality_profile(language_references(docs, text_col, lang_col))
-    return docs.withColumn(output, profile(F.col(text_col)))
+    return docs.withColumn(output, profile(F.col(text_col), F.col(lang_col)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
