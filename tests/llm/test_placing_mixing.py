@@ -105,6 +105,21 @@ def test_licence_texts_and_notices(spark, odd_docs, no_docs):
     rows = [(1, f"The MIT Licence\n\nCopyright (c) 2021 Somebody Made Up\n\n{mit}"), (2, f"Copyright 2020 A. B.\n{mit.upper().replace('.', ' ;')}"),
             (3, f"{mit} And one more word."), (4, "Some text.\nLicensed under CC-BY-NC 4.0\nreleased under the MIT licence"), (5, None)]
     got = {r.doc_id: r.licenses for r in C.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r.license for i, r in got.items()} == {1: None, 2: "MIT", 3: None, 4: None, 5: None}
+    assert {i: r.license for i, r in got.items()} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None}
     assert got[4].notices == ["CC-BY-NC-4.0", "MIT"] and got[3].notices == []
     assert C.scan_licenses(odd_docs).count() == odd_docs.count() and C.scan_licenses(no_docs).count() == 0
+
+
+def test_common_forms_of_licence_texts(spark):
+    long = dict(reversed(C.full_texts()))
+    known = {name: text for name, text in reversed(C.KNOWN_TEXTS) if len(text) > 200}
+    gpl, apache = long["GPL-2.0-only"], long["Apache-2.0"]
+    bsd = known["BSD-3-Clause"].replace("the copyright holder nor", "Made Up Inc. nor")
+    rows = [("Apache-2.0", apache), ("Apache-2.0", apache[:apache.index("APPENDIX")]), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 A. B.")),
+            ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", 1)),
+            *((name, " ".join(long[name].split(" "))) for name in ("GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0")),
+            ("MIT", f"The MIT License\n\nCopyright (c) Somebody Made Up\nAll rights reserved.\n\n{known['MIT']}"), ("MIT", f"Copyright Somebody Made Up\n\n{known['MIT']}"),
+            ("BSD-3-Clause", f"Copyright (c) 2020, Made Up Inc.\nAll rights reserved.\n\n{bsd}"), ("BSD-2-Clause", "BSD License\n" + known["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* ")),
+            (None, apache + "\nAnd one more line."), (None, "The MIT License"), (None, "Copyright holders and their rights.")]
+    docs = spark.createDataFrame(rows, "want string, text string")
+    assert [(r.want, r.license) for r in C.scan_licenses(docs).select("want", "licenses.license").collect()] == [(w, w) for w, _ in rows]

@@ -1,8 +1,8 @@
 """Licence texts in a corpus, found by the digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, the copyright line and
-the spelling of a few words. All of these are normalised away, in the documents and in
-the known texts alike. What is left is hashed, and an equality join finds whole
+Copies of a licence differ in case, punctuation, line breaks, title, copyright lines,
+the publisher's address and the spelling of a few words. All of these are normalised away,
+in the documents and in the known texts alike. What is left is hashed, and an equality join finds whole
 documents that are a licence. The lines of a document are looked up the same way, which
 finds the one-line notices that state a document's own licence.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from hashlib import blake2b
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,19 +65,23 @@ LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON A
 CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
 SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: Known texts by SPDX identifier, with and without their title, and the usual one-line notices.
+
+
+def _bsd_forms(text: str) -> list[str]:
+    """``text`` as it stands for holders, authors and regents, each with and without numbers before the conditions."""
+    named = [text, *(text.replace("COPYRIGHT HOLDERS AND", f"{who} AND").replace("COPYRIGHT HOLDER OR", f"{who} OR")
+                     for who in ("AUTHOR", "AUTHORS", "REGENTS")),
+             text.replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "AUTHOR").replace("COPYRIGHT HOLDER OR CONTRIBUTORS", "AUTHOR")]
+    return [form for x in named for form in (x, re.sub(r"(?m)^\d\. ", "", x))]
+
+
+#: Short licences by SPDX identifier and the usual one-line notices; ``full_texts`` has the long ones.
 KNOWN_TEXTS = [
     ("MIT", _MIT_GRANT),
-    ("MIT", f"MIT License\n\n{_MIT_GRANT}"),
-    ("MIT", f"The MIT License (MIT)\n\n{_MIT_GRANT}"),
     ("ISC", f"{_ISC_GRANT}\n\n{_AUTHOR_DISCLAIMER}"),
-    ("ISC", f"ISC License\n\n{_ISC_GRANT}\n\n{_AUTHOR_DISCLAIMER}"),
     ("0BSD", f"{_ZERO_BSD_GRANT}\n\n{_AUTHOR_DISCLAIMER}"),
-    ("0BSD", f"BSD Zero Clause License\n\n{_ZERO_BSD_GRANT}\n\n{_AUTHOR_DISCLAIMER}"),
-    ("BSD-2-Clause", f"{_BSD_HEAD}\n\n{_BSD_TAIL}"),
-    ("BSD-2-Clause", f"BSD 2-Clause License\n\n{_BSD_HEAD}\n\n{_BSD_TAIL}"),
-    ("BSD-3-Clause", f"{_BSD_HEAD}\n\n{_BSD_THIRD}\n\n{_BSD_TAIL}"),
-    ("BSD-3-Clause", f"BSD 3-Clause License\n\n{_BSD_HEAD}\n\n{_BSD_THIRD}\n\n{_BSD_TAIL}"),
+    *(("BSD-2-Clause", x) for x in _bsd_forms(f"{_BSD_HEAD}\n\n{_BSD_TAIL}")),
+    *(("BSD-3-Clause", x) for x in _bsd_forms(f"{_BSD_HEAD}\n\n{_BSD_THIRD}\n\n{_BSD_TAIL}")),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -96,7 +101,26 @@ SPELLINGS = {
 }
 
 _WORD = re.compile(r"[^\W_]+")
-_COPYRIGHT = re.compile(r"\W*(copyright|©|\(c\)).*\d{4}")
+#: Lines that differ between copies: copyright with a year, a sign or a blank to fill in, and the Free Software Foundation's addresses.
+_COPYRIGHT = re.compile(r"\W*((copyright|©|\(c\)).*\d{4}|copyright\s*(\(c\)|[©\[{<])|©|all rights reserved\W*$"
+                        r"|51 franklin st|59 temple pl|675 mass ave|https?://(www\.)?fsf\.org)")
+#: A line of nothing but these and numbers, before any other text, is a title.
+TITLE_WORDS = frozenset("""the a gnu lesser library general public free documentation mozilla apache artistic creative commons
+legal code cc0 universal mit expat x11 isc bsd 0bsd zero two three clause simplified new revised modified license version
+january february march june november september http www org licenses txt""".split())
+_ENDORSERS = re.compile("neither the name of [^\n]{1,200}? nor the names of")
+#: What follows in a long licence tells how to use it; many copies leave that out.
+_END_OF_TERMS = re.compile(r"(?m)^\s*(END OF TERMS AND CONDITIONS|(?=ADDENDUM: ))")
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The long licences by SPDX identifier, with and without the instructions behind their terms."""
+    found = []
+    for file in sorted(files("voyagelog.llm").joinpath("license_texts").iterdir(), key=lambda x: x.name):
+        text, name = file.read_text("utf-8"), file.name.removesuffix(".txt")
+        end = _END_OF_TERMS.search(text)
+        found += [(name, x) for x in ((text, text[:end.end()], text[:end.start()]) if end else (text,))]
+    return found
 
 
 def canonical_lines(text: str) -> list[str]:
@@ -105,13 +129,23 @@ def canonical_lines(text: str) -> list[str]:
             for line in text.lower().split("\n")]
 
 
+def canonical_text(lines: list[str]) -> str:
+    """Canonical lines as one text, without the titles and copyright lines at its head unless there is nothing else."""
+    lines = list(filter(None, lines))
+    head = 0
+    while head < len(lines) and (lines[head].startswith("copyright ")
+                                 or all(w in TITLE_WORDS or w.isdigit() for w in lines[head].split(" "))):
+        head += 1
+    return _ENDORSERS.sub("neither the name of the holder nor the names of", " ".join(lines[head:] or lines))
+
+
 def digest(canonical: str) -> str:
     return blake2b(canonical.encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
 
 
 def text_digest(text: str) -> str:
     """Digest of the whole text; line breaks don't count."""
-    return digest(" ".join(filter(None, canonical_lines(text))))
+    return digest(canonical_text(canonical_lines(text)))
 
 
 def digests(text: Column) -> Column:
@@ -122,21 +156,22 @@ def digests(text: Column) -> Column:
         rows = []
         for x in texts:
             lines = list(filter(None, canonical_lines(x or "")))
-            rows.append((digest(" ".join(lines)) if lines else None, [digest(line) for line in lines]))
+            rows.append((digest(canonical_text(lines)) if lines else None, [digest(line) for line in lines]))
         return pd.DataFrame(rows, columns=["whole", "lines"])
 
     return hashed(text)
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", output: str = "licenses",
-                  known: Sequence[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
+                  known: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with a struct column ``output``: ``license`` and ``notices``.
 
     ``license`` names the licence that the whole text is a copy of, else null.
     ``notices`` lists, in alphabetical order, the licences that lines of the text are copies of. A
     text without a letter or digit, or a null one, matches nothing. All rows and columns are kept.
+    ``known`` (licence, text) stands in for the texts that come with this module.
     """
-    names = {text_digest(text): name for name, text in known}
+    names = {text_digest(text): name for name, text in (known or [*KNOWN_TEXTS, *full_texts()])}
     table = docs.sparkSession.createDataFrame(sorted(names.items()), "digest string, license string")
     by_digest = F.create_map(*(F.lit(x) for item in sorted(names.items()) for x in item))
     packed = docs.select(F.struct("*").alias("doc"), digests(F.col(text_col)).alias("digests"))
