@@ -117,6 +117,12 @@ def test_line_groups_equal_brute_force(spark):
         assert r.kept == ((r.first.id, r.first.line_no) == (r.id, r.line_no))
 
 
+def test_lines_that_repeat_themselves_are_alike(spark):
+    rows = [(1, "* " * 40), (2, "* " * 100), (3, "One sentence, over and over. " * 25), (4, "One sentence, over and over. " * 40)]
+    got = D.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.first.id for r in got} == {1: 1, 2: 1, 3: 3, 4: 3}
+
+
 def test_texts_without_repeated_lines(spark, odd_docs, no_docs):
     rows = [(1, "a first line\n\nsomething else here\n"), (2, "something else here\na line of its own\na first line"), (3, None)]
     got = {r.doc_id: r.text for r in D.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
