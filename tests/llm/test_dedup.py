@@ -123,6 +123,13 @@ def test_lines_that_repeat_themselves_are_alike(spark):
     assert {r.id: r.first.id for r in got} == {1: 1, 2: 1, 3: 3, 4: 3}
 
 
+def test_bands_are_added_up_before_they_move(spark):
+    rows = [(3, [1, 2, 3]), (1, [1, 2, 3, 4]), (2, [1, 2, 3]), (4, [5])]
+    found = D.band_members(spark.createDataFrame(rows, "line_hash long, signature array<long>"))
+    assert sorted((r.a, r.b) for r in found.collect()) == [(1, 1), (1, 2), (1, 3)]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_texts_without_repeated_lines(spark, odd_docs, no_docs):
     rows = [(1, "a first line\n\nsomething else here\n"), (2, "something else here\na line of its own\na first line"), (3, None)]
     got = {r.doc_id: r.text for r in D.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
