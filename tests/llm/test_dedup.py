@@ -117,6 +117,17 @@ def test_line_groups_equal_brute_force(spark):
         assert r.kept == ((r.first.id, r.first.line_no) == (r.id, r.line_no))
 
 
+def test_near_copies_are_found_among_lines_that_share_a_passage(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passage, rows = letters(268), []
+    for i in range(400):                                     # each with a near copy: its last characters differ
+        own = letters(47)
+        rows += [(i, passage + own), (1000 + i, passage + own[:-12] + letters(12))]
+    got = D.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.first.id for r in got} == {i: i % 1000 for i, _ in rows}
+
+
 def test_lines_that_repeat_themselves_are_alike(spark):
     rows = [(1, "* " * 40), (2, "* " * 100), (3, "One sentence, over and over. " * 25), (4, "One sentence, over and over. " * 40)]
     got = D.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
