@@ -98,3 +98,14 @@ def test_held_out_texts_get_their_language(spark, odd_docs, no_docs):
     assert all((r.p.lang_pred == "und") == (not any(map(str.isalpha, r.text or ""))) and 0 <= r.p.score <= 1 for r in odd)
     nothing = L.learn_languages(no_docs)
     assert {r.p.lang_pred for r in held.select(L.predict_language(held.text, nothing).alias("p")).collect()} == {"und"}
+
+
+def test_every_labelled_language_is_learned(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(130):                                     # made-up languages with syllables of their own
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(12)]
+        rows += [(" ".join("".join(rng.choices(syllables, k=2)) for _ in range(60)), f"x{i}") for _ in range(2)]
+    model = L.learn_languages(spark.createDataFrame(rows[::2], "text string, lang string"))
+    assert len(model.languages) == 130
+    assert all(model.languages[L.code_lengths(model, text).argmin()] == lang for text, lang in rows[1::2])

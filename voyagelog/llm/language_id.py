@@ -3,13 +3,13 @@
 For each language, counts of which byte follows which context give the length in
 bits of the code that an adaptive compressor, frozen after training, would need
 for a text. The language with the shortest code wins. Contexts are the last
-zero to three bytes. They form one tree for all languages, with the most frequent
-contexts as nodes. A byte not seen after a context costs an escape, and is then
+zero to three bytes. A byte not seen after a context costs an escape, and is then
 coded in the next shorter one, down to eight bits for a byte never seen.
 
-Counts cover every labelled training text. What leaves the executors is bounded:
-the ``MAX_LANGUAGES`` most frequent languages, the ``MAX_GRAMS`` most frequent
-byte sequences of each, and a cost table of ``MAX_CELLS`` numbers.
+Counts cover every labelled training text and every language. The model holds an
+entry only for what occurs in a language, so further languages take nothing from
+the others. What leaves the executors is bounded for each language by its
+``MAX_GRAMS`` most frequent byte sequences.
 """
 
 from __future__ import annotations
@@ -26,9 +26,7 @@ from pyspark.sql import functions as F
 from voyagelog.session import load_table
 
 ORDER = 3
-MAX_LANGUAGES = 100
 MAX_GRAMS = 100_000
-MAX_CELLS = 1 << 23
 #: Bytes counted or scored at a time.
 BLOCK = 1 << 20
 #: Stands before the first byte of a text.
@@ -40,14 +38,22 @@ _LATIN = re.compile("[A-Za-z]")
 
 @dataclass
 class LanguageModel:
-    """``children[node, byte]``: the node of the context longer by that byte, or 0.
-    ``bits[node, byte]``: the code length of the byte after that context, for each language."""
+    """Entries ``starts[i]`` to ``starts[i + 1]`` of ``langs`` and ``bits`` belong to ``keys[i]``, which stands for a context
+    or for a context and the byte after it. A byte takes eight bits plus those of all its keys, see ``_keys``."""
 
     languages: list[str]
-    children: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    langs: np.ndarray
     bits: np.ndarray
 
 
+def _keys(gram: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the last ``depth`` bytes before the last byte of ``gram``, without and with that byte."""
+    part = gram.astype(np.int64) & ((1 << 8 * (depth + 1)) - 1)
+    return part >> 8 | (ORDER + 1 + depth) << 32, part | depth << 32
+
+
 def _windows(data: np.ndarray) -> np.ndarray:
     """Each byte after the first ``ORDER`` with the bytes before it, as one number, oldest byte first."""
     wide = data.astype(np.uint32)
@@ -85,70 +91,57 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
 
 def build_model(grams: pd.DataFrame) -> LanguageModel:
-    """The context tree and its frozen code lengths from ``lang, gram, n``."""
-    languages = sorted(grams["lang"].unique())
-    lang = np.searchsorted(languages, grams["lang"].to_numpy(dtype=object)) if languages else np.zeros(0, int)
-    gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
-    size = max(1, MAX_CELLS // (256 * max(1, len(languages))))
-
-    # Contexts of 1 to ORDER bytes, the nearest byte in the lowest place; a shorter one is never rarer than a longer one.
-    found = []
-    for depth in range(1, ORDER + 1):
-        context, where = np.unique((gram >> 8) & ((1 << 8 * depth) - 1), return_inverse=True)
-        found.append(np.stack([np.bincount(where, n, len(context)), np.full(len(context), depth), context], axis=1))
-    ranked = np.concatenate(found)
-    ranked = ranked[np.lexsort((ranked[:, 2], ranked[:, 1], -ranked[:, 0]))][:size - 1]
-    ranked = ranked[np.argsort(ranked[:, 1], kind="stable")]
-    node = {(0, 0): 0} | {(int(d), int(c)): i for i, (_, d, c) in enumerate(ranked, 1)}
-    children = np.zeros((len(node), 256), np.int32)
-    bits = np.empty((len(node), 256, len(languages)), np.float32)
-    parent = np.zeros(len(node), np.int64)
-    for (depth, context), i in node.items():
-        if depth:
-            parent[i] = node[depth - 1, context & ((1 << 8 * (depth - 1)) - 1)]
-            children[parent[i], context >> 8 * (depth - 1)] = i
+    """The frozen code lengths from ``lang, gram, n``.
 
+    A context costs its escape. A byte seen after it takes that back and sets its own code length
+    in place of the one in the next shorter context, where it was seen as well.
+    """
+    lang, languages = pd.factorize(grams["lang"], sort=True)
+    gram, n = grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.float64)
+    if not len(languages):
+        return LanguageModel([], np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32), np.zeros(0, np.float32))
+    keys, langs, bits = [], [], []
+    size = len(languages)
     for depth in range(ORDER + 1):
-        own = np.array([i for (d, _), i in node.items() if d == depth], np.int64)
-        if not len(own):
-            continue
-        names = np.array([c for d, c in node if d == depth], np.int64)
-        order = np.argsort(names)
-        context = (gram >> 8) & ((1 << 8 * depth) - 1)
-        at = np.minimum(np.searchsorted(names[order], context), len(names) - 1)
-        known = names[order][at] == context
-        counts = np.zeros((len(own), 256, len(languages)))
-        np.add.at(counts, (order[at[known]], gram[known] & 255, lang[known]), n[known])
-        total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-        shorter = bits[parent[own]] if depth else np.full((1, 256, len(languages)), 8.0)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            seen, escape = -np.log2(counts / (total + kinds)), -np.log2(kinds / (total + kinds))
-        bits[own] = np.where(counts > 0, seen, np.where(total > 0, escape, 0.0) + shorter)
-    return LanguageModel(languages, children, bits)
+        seen, where = np.unique((gram & ((1 << 8 * (depth + 1)) - 1)) * size + lang, return_inverse=True)
+        counts, part, of = np.bincount(where, n), seen // size, seen % size
+        contexts, where = np.unique((part >> 8) * size + of, return_inverse=True)
+        total, kinds = np.bincount(where, counts), np.bincount(where)
+        own, escape = -np.log2(counts / (total + kinds)[where]), -np.log2(kinds / (total + kinds))
+        shorter = before[1][np.searchsorted(before[0], (part & ((1 << 8 * depth) - 1)) * size + of)] if depth else 8.0
+        keys += [contexts // size | (ORDER + 1 + depth) << 32, part | depth << 32]
+        langs += [contexts % size, of]
+        bits += [escape, own - shorter - escape[where]]
+        before = seen, own
+    key = np.concatenate(keys)
+    order = np.argsort(key, kind="stable")
+    unique, starts = np.unique(key[order], return_index=True)
+    return LanguageModel(list(languages), unique, np.append(starts, len(key)), np.concatenate(langs)[order].astype(np.int32),
+                         np.concatenate(bits)[order].astype(np.float32))
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from every row of ``labelled`` (``text``, ``lang``) in which neither is null."""
     grams = count_grams(labelled)
-    totals = grams.groupBy("lang").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "lang").limit(MAX_LANGUAGES)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     kept = grams.withColumn("rank", rank).where(F.col("rank") <= MAX_GRAMS).drop("rank")
-    return build_model(kept.join(totals.select("lang"), "lang").toPandas())
+    return build_model(kept.toPandas())
 
 
 def code_lengths(model: LanguageModel, text: str) -> np.ndarray:
     """Bits that ``text`` takes under each language."""
     data = np.frombuffer(START + text.encode("utf-8", "surrogatepass"), np.uint8)
-    total = np.zeros(len(model.languages))
-    for at in range(ORDER, len(data), BLOCK):
-        end = min(at + BLOCK, len(data))
-        node = model.children[0, data[at - 1:end - 1]]
-        deeper = node > 0
-        for back in range(2, ORDER + 1):
-            longer = model.children[node, data[at - back:end - back]]
-            deeper &= longer > 0
-            node = np.where(deeper, longer, node)
-        total += model.bits[node, data[at:end]].sum(axis=0, dtype=np.float64)
+    total = np.full(len(model.languages), 8.0 * (len(data) - ORDER))
+    for start in range(0, len(data) - ORDER, BLOCK):
+        grams, times = np.unique(_windows(data[start:start + BLOCK + ORDER]), return_counts=True)
+        for depth in range(ORDER + 1):
+            for keys in _keys(grams, depth):
+                at = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1)
+                known = model.keys[at] == keys
+                first, n = model.starts[at[known]], times[known]
+                entries = model.starts[at[known] + 1] - first
+                item = np.arange(entries.sum()) + np.repeat(first - np.cumsum(entries) + entries, entries)
+                total += np.bincount(model.langs[item], model.bits[item] * np.repeat(n, entries), len(total))
     return total
 
 
