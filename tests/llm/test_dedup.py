@@ -135,12 +135,27 @@ def test_lines_that_repeat_themselves_are_alike(spark):
 
 
 def test_bands_are_added_up_before_they_move(spark):
-    rows = [(3, [1, 2, 3]), (1, [1, 2, 3, 4]), (2, [1, 2, 3]), (4, [5])]
-    found = D.band_members(spark.createDataFrame(rows, "line_hash long, signature array<long>"))
-    assert sorted((r.a, r.b) for r in found.collect()) == [(1, 1), (1, 2), (1, 3)]
+    rows = [((3, 0), [1, 2]), ((1, 0), [2, 3]), ((2, 0), [2]), ((4, 0), [5])]
+    found = D.band_members(spark.createDataFrame(rows, "key struct<a: long, b: long>, bands array<long>"))
+    assert sorted((r.band, r.member.a) for r in found.collect()) == [(2, 1), (2, 2), (2, 3)]
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_similar_lines_of_any_length_meet(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    pairs = [(x, x[:11]) for x in (letters(12) for _ in range(400))]                     # similarity 0.8
+    for _ in range(400):                                                                 # around the length where signatures change
+        line = " ".join(letters(rng.randint(2, 5)) for _ in range(rng.randint(14, 32)))
+        at = rng.randrange(len(line) - 3)
+        pairs.append((line, line[:at] + "#" + line[at + 1:]))
+    pairs = [(a, b) for a, b in pairs if len(_shingles(a) & _shingles(b)) >= 0.8 * len(_shingles(a) | _shingles(b))]
+    rows = [(i, "\n".join(x)) for i, x in enumerate(pairs)]
+    got = D.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("NOT kept").collect()
+    assert len(got) >= 0.995 * len(pairs) and len(pairs) > 700
+    assert all(r.first.id == r.id for r in got)
+
+
 def test_texts_without_repeated_lines(spark, odd_docs, no_docs):
     rows = [(1, "a first line\n\nsomething else here\n"), (2, "something else here\na line of its own\na first line"), (3, None)]
     got = {r.doc_id: r.text for r in D.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
