@@ -21,10 +21,13 @@ PARTS = ["a", "The", "b's", " ", "  ", "\n", "\n\n", "\t", "\x85", "\xa0", "1",
          "ß", "Σ", "İ", "क़", "'", "-", "字", "_", "　", "\x00", "½"]
 
 
-@pytest.mark.parametrize("file, split", [(P.TOKENIZER, tokens.split_at_spaces), (TOKENIZER, tokens.split_before_spaces)])
-def test_ids_by_piece_equal_those_of_the_whole_text(tokenizers, file, split):
-    cache, rng = tokens.PieceCache(os.path.join(tokenizers, file), split), random.Random(1)
-    for text in [prose(rng), *("".join(rng.choices(PARTS, k=rng.randrange(14))) for _ in range(3000))]:
+@pytest.mark.parametrize("file, split, spell", [(P.TOKENIZER, tokens.split_at_spaces, tokens.in_lower_case),
+                                                (TOKENIZER, tokens.split_before_spaces, tokens.with_space_mark)])
+def test_ids_by_piece_equal_those_of_the_whole_text(tokenizers, file, split, spell):
+    cache, rng = tokens.PieceCache(os.path.join(tokenizers, file), split, spell), random.Random(1)
+    letters = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ", k=rng.randrange(1, 30))) for _ in range(3000)]
+    for text in [prose(rng), " ".join(letters), ", ".join(letters), "\n".join(letters),
+                 *("".join(rng.choices(PARTS, k=rng.randrange(14))) for _ in range(3000))]:
         ids = np.frombuffer(cache.ids([text])[0], "<u4").tolist()
         assert ids == cache.tokenizer.encode(text, add_special_tokens=False).ids, text
 

@@ -17,15 +17,15 @@ import os
 import re
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelog.llm.tokens import piece_cache, split_at_spaces
+from voyagelog.llm.tokens import in_lower_case, piece_cache, split_at_spaces
 from voyagelog.session import load_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -137,20 +137,21 @@ class _Stream:
         del self.ids[:4 * kept]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                   order: Sequence[Column] = ()) -> DataFrame:
     """Pieces of documents in sequences of at most ``LENGTH`` tokens.
 
     ``id_col, start, length, ids, doc_tokens, sequence_id, offset``: ``length`` tokens
     of a document from its token ``start``, as little-endian unsigned 32-bit ``ids``,
     lie in a sequence from ``offset``. Every token, the end ids included, lies in one
-    piece. Documents follow by id, null first; repeated rows are documents of their
-    own, and a null text is an empty one, of which only the end id is packed.
+    piece. Documents follow by ``order`` and then by id, null first; repeated rows are documents of
+    their own, and a null text is an empty one, of which only the end id is packed.
     """
     key_type = docs.schema[id_col].dataType.simpleString()
     names = [id_col, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = piece_cache(tokenizer_file, split_at_spaces)
+        cache = piece_cache(tokenizer_file, split_at_spaces, in_lower_case)
         stream, sequences, key = _Stream(), TaskContext.get().partitionId() << 40, None
 
         def packed(last: bool) -> pa.RecordBatch:
@@ -171,8 +172,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         if stream.keys:
             yield packed(last=True)
 
-    order = [F.col(id_col), F.xxhash64(text_col)]
-    return (docs.select(id_col, text_col).repartitionByRange(*order).sortWithinPartitions(*order)
+    first = [f"_order_{i}" for i in range(len(order))]
+    by = [*map(F.col, first), F.col(id_col), F.xxhash64(text_col)]
+    return (docs.select(id_col, text_col, *(x.alias(c) for x, c in zip(order, first, strict=True)))
+            .repartitionByRange(*by).sortWithinPartitions(*by).select(id_col, text_col)
             .mapInArrow(pack, f"`{id_col}` {key_type}, start long, length long, ids binary, doc_tokens long, "
                               "sequence_id long, offset long"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voyagelog.llm import simple8b
-from voyagelog.llm.tokens import piece_cache, split_before_spaces
+from voyagelog.llm.tokens import piece_cache, split_before_spaces, with_space_mark
 from voyagelog.session import load_table, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
     names = ["shard", "first_id", "doc_ids", "doc_tokens", "blocks", "words"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = piece_cache(tokenizer_file, split_before_spaces)
+        cache = piece_cache(tokenizer_file, split_before_spaces, with_space_mark)
         keys, runs, first = [], [], 0
 
         def run(key: pa.DataType) -> pa.RecordBatch:

@@ -44,11 +44,29 @@ def split_before_spaces(text: str) -> list[str]:
     return text.replace(" ", "\x00 ").replace("\n", "\x00\n").split("\x00")
 
 
+def in_lower_case(word: str) -> str:
+    """A plain word as the models of tokenizers in lower case know it."""
+    return word.lower()
+
+
+def with_space_mark(word: str) -> str:
+    """A plain word as byte-level models know it, which write a blank as a letter."""
+    return word.replace(" ", "\u0120")
+
+
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+
+
 class PieceCache:
-    """Ids by piece, as little-endian unsigned 32-bit numbers."""
+    """Ids by piece, as little-endian unsigned 32-bit numbers.
+
+    With ``spell``, plain words go straight to the tokenizer's model, spelled as it knows them.
+    That takes a fraction of the time, as nothing in them needs a normal form or a cut.
+    """
 
-    def __init__(self, path: str, split: Callable[[str], list[str]]):
+    def __init__(self, path: str, split: Callable[[str], list[str]], spell: Callable[[str], str] | None = None):
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.spell = self.tokenizer.model, spell
         special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
         self.cut = split
@@ -72,6 +90,12 @@ class PieceCache:
         """Add the ids of new pieces."""
         parts = {x: self.parts(x) for x in pieces}
         new = list(set().union(*parts.values()).difference(self.known))
+        if self.spell:
+            plain = [x for x in new if _PLAIN_WORD.fullmatch(x)]
+            for word in plain:
+                ids = [x.id for x in self.model.tokenize(self.spell(word))]
+                self.known[word] = pack(f"<{len(ids)}I", *ids)
+            new = list(set(new).difference(plain))
         for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             ids = found.ids
             self.known[part] = pack(f"<{len(ids)}I", *ids)
@@ -94,8 +118,8 @@ class PieceCache:
 _CACHES: dict[tuple, PieceCache] = {}
 
 
-def piece_cache(path: str, split: Callable[[str], list[str]]) -> PieceCache:
+def piece_cache(path: str, split: Callable[[str], list[str]], spell: Callable[[str], str]) -> PieceCache:
     """This worker's cache for a tokenizer file."""
     if (path, split.__name__) not in _CACHES:
-        _CACHES[path, split.__name__] = PieceCache(path, split)
+        _CACHES[path, split.__name__] = PieceCache(path, split, spell)
     return _CACHES[path, split.__name__]
