@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from made_up import prose
+from pyspark.sql import functions as F
 
 from voyagelog.llm import language_id as L
 from voyagelog.llm import quality as Q
@@ -109,3 +111,25 @@ def test_every_labelled_language_is_learned(spark):
     model = L.learn_languages(spark.createDataFrame(rows[::2], "text string, lang string"))
     assert len(model.languages) == 130
     assert all(model.languages[L.code_lengths(model, text).argmin()] == lang for text, lang in rows[1::2])
+
+
+def test_long_languages_are_learned_from_a_sample(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(prose(rng, words=50), "en") for _ in range(800)] + [(prose(rng, "de", 50), "de") for _ in range(10)]
+    rows += [("x " * 200_000, "xx"), (None, "en"), ("no label", None)]
+    monkeypatch.setattr(L, "TRAINING_BYTES", 50_000)
+    table = spark.createDataFrame(rows, "text string, lang string")
+    got = L.training_texts(table).groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()
+    sizes = {r.lang: r.n for r in got}
+    assert set(sizes) == {"en", "de", "xx"} and 35_000 < sizes["en"] < 65_000
+    assert sizes["de"] == sum(len(t) for t, lang in rows if lang == "de")
+    assert L.training_texts(table).count() == L.training_texts(table.repartition(5)).count()
+
+
+def test_held_out_documents_teach_nothing(spark, tmp_path):
+    rng = random.Random(8)
+    held_out = [i for i in range(90) if zlib.crc32(str(i).encode()) % 3 == 1]
+    rows = [(i, prose(rng, words=30), "only held out" if i in held_out else "en") for i in range(90)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = L.document_languages(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in got if r.held_out) == held_out and {r.lang_pred for r in got} == {"en"}

@@ -6,10 +6,10 @@ for a text. The language with the shortest code wins. Contexts are the last
 zero to three bytes. A byte not seen after a context costs an escape, and is then
 coded in the next shorter one, down to eight bits for a byte never seen.
 
-Counts cover every labelled training text and every language. The model holds an
-entry only for what occurs in a language, so further languages take nothing from
-the others. What leaves the executors is bounded for each language by its
-``MAX_GRAMS`` most frequent byte sequences.
+Every language is learned, from all its labelled texts or a fair sample of about
+``TRAINING_BYTES``. Whatever occurs in these is counted, so code lengths are exact. The model
+holds an entry only for what occurs in a language, so further languages take nothing
+from the others, and its size is bounded for each language by that of the sample.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelog.session import load_table
 
 ORDER = 3
-MAX_GRAMS = 100_000
+#: Labelled text that is learned from for each language; of longer ones a sample by hash. More text hardly changes the counts' proportions.
+TRAINING_BYTES = 1 << 23
 #: Bytes counted or scored at a time.
 BLOCK = 1 << 20
 #: Stands before the first byte of a text.
@@ -120,12 +121,18 @@ def build_model(grams: pd.DataFrame) -> LanguageModel:
                          np.concatenate(bits)[order].astype(np.float32))
 
 
+def training_texts(labelled: DataFrame) -> DataFrame:
+    """``text, lang`` of the labelled rows to learn from, the same ones on every run."""
+    labelled = labelled.select("text", "lang").dropna()
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)).cast("double")
+    sizes = labelled.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"), F.min(place).alias("first"))
+    drawn = (place * F.col("bytes") < F.lit(float(TRAINING_BYTES << 30))) | (place == F.col("first"))
+    return labelled.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang")      # a row for each language, as in the model
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModel:
-    """Learn from every row of ``labelled`` (``text``, ``lang``) in which neither is null."""
-    grams = count_grams(labelled)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    kept = grams.withColumn("rank", rank).where(F.col("rank") <= MAX_GRAMS).drop("rank")
-    return build_model(kept.toPandas())
+    """Learn from ``labelled`` (``text``, ``lang``); rows in which either is null don't count."""
+    return build_model(count_grams(training_texts(labelled)).toPandas())
 
 
 def code_lengths(model: LanguageModel, text: str) -> np.ndarray:
