@@ -123,3 +123,10 @@ def test_common_forms_of_licence_texts(spark):
             (None, apache + "\nAnd one more line."), (None, "The MIT License"), (None, "Copyright holders and their rights.")]
     docs = spark.createDataFrame(rows, "want string, text string")
     assert [(r.want, r.license) for r in C.scan_licenses(docs).select("want", "licenses.license").collect()] == [(w, w) for w, _ in rows]
+
+
+def test_a_column_named_like_the_result_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", "old")], "doc_id long, text string, source string, Mix string")
+    for name, add in (("mix", M.mix_sources), ("placement", R.place_documents), ("licenses", C.scan_licenses)):
+        got = add(docs.withColumnRenamed("Mix", name))
+        assert got.columns == ["doc_id", "text", "source", name] and dict(got.dtypes)[name].startswith("struct")

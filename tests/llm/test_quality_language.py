@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -26,6 +27,20 @@ def test_repeated_words_equal_a_plain_count():
         assert Q.repeated_words(tokens) == len(covered)
 
 
+def test_counts_equal_plain_ones(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices(["a", "word ", "\n", "\n\n", " ", "#", "*|", "é", "\U0001F600", "\t", "\xa0", "line\n", "<b>"], k=rng.randrange(60)))
+             for _ in range(300)]
+    got = Q.quality_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))).collect()
+    for r in got:
+        tokens, seen, repeated = re.findall(r"[^\x20\x09-\x0D]+", r.text), set(), 0
+        for line in r.text.split("\n"):
+            repeated += bool(re.search(r"[^\x20\x09-\x0D]", line)) and line in seen
+            seen.add(line)
+        assert (r.quality.n_words, r.quality.word_chars) == (len(tokens), sum(map(len, tokens)))
+        assert (r.quality.n_symbols, r.quality.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", r.text)), repeated)
+
+
 def test_distance_bounds():
     assert Q.distance(np.array([1, 0]), np.array([0, 1])) == 1
     assert Q.distance(np.array([1, 2]), np.array([2, 4])) == pytest.approx(0, abs=1e-9)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voyagelog.llm.text import packed_columns
 from voyagelog.session import load_table
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -164,7 +165,7 @@ def digests(text: Column) -> Column:
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", output: str = "licenses",
                   known: Sequence[tuple[str, str]] | None = None) -> DataFrame:
-    """``docs`` with a struct column ``output``: ``license`` and ``notices``.
+    """``docs`` with a struct column ``output``, which replaces one of that name: ``license`` and ``notices``.
 
     ``license`` names the licence that the whole text is a copy of, else null.
     ``notices`` lists, in alphabetical order, the licences that lines of the text are copies of. A
@@ -177,7 +178,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", output: str = "licens
     packed = docs.select(F.struct("*").alias("doc"), digests(F.col(text_col)).alias("digests"))
     notices = F.filter(F.transform("digests.lines", lambda x: F.element_at(by_digest, x)), lambda x: x.isNotNull())
     return (packed.join(F.broadcast(table), F.col("digests.whole") == F.col("digest"), "left")
-            .select("doc.*", F.struct("license", F.array_sort(F.array_distinct(notices)).alias("notices")).alias(output)))
+            .select(*packed_columns(docs, output), F.struct("license", F.array_sort(F.array_distinct(notices)).alias("notices")).alias(output)))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

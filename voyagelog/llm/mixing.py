@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voyagelog.llm.text import WORD_PATTERN
+from voyagelog.llm.text import WORD_PATTERN, packed_columns
 from voyagelog.session import load_table, materialize
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -75,7 +75,7 @@ def _stop(ranking: DataFrame, slice_of: Column) -> DataFrame:
 def mix_sources(docs: DataFrame, keys: Sequence[str] = ("doc_id", "text"), source_col: str = "source",
                 size: Column | None = None, preference: Column | None = None, weights: Sequence[float] = WEIGHTS,
                 share: float = SHARE, max_copies: int = MAX_COPIES, output: str = "mix") -> DataFrame:
-    """``docs`` with a struct column ``output``: ``size, source_size, target, copies``.
+    """``docs`` with a struct column ``output``, which replaces one of that name: ``size, source_size, target, copies``.
 
     ``keys`` are the columns that tell documents apart; the same rows give the same
     draw on every run, in whatever order they come. Rows equal in all of them share
@@ -127,7 +127,7 @@ def mix_sources(docs: DataFrame, keys: Sequence[str] = ("doc_id", "text"), sourc
     extra = F.coalesce(F.col("place").isNotNull() & ((F.col("place") < F.col("stop")) | (F.col("key") == F.col("closing"))),
                        F.lit(False))
     return (ranked(packed.join(plan, _same("source", "of")))
-            .select("doc.*", F.struct("size", "source_size", "target",
+            .select(*packed_columns(docs, output), F.struct("size", "source_size", "target",
                                       (F.col("whole") + extra.cast("long")).alias("copies")).alias(output)))
 
 

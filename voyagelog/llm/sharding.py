@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voyagelog.llm.text import packed_columns
 from voyagelog.session import load_table
 
 TABLE_SIZE = 65_537
@@ -39,7 +40,7 @@ def lookup_table(shards: Sequence[str] = SHARDS, size: int = TABLE_SIZE) -> list
 
 def place_documents(docs: DataFrame, keys: Sequence[str] = ("doc_id", "text"), shards: Sequence[str] = SHARDS,
                     size: int = TABLE_SIZE, output: str = "placement") -> DataFrame:
-    """``docs`` with a struct column ``output`` of ``slot`` and ``shard``.
+    """``docs`` with a struct column ``output``, which replaces one of that name of ``slot`` and ``shard``.
 
     The same values of ``keys`` always go to the same slot. The default takes the text
     along, so that many rows under one id, or without one, spread over all shards;
@@ -52,7 +53,7 @@ def place_documents(docs: DataFrame, keys: Sequence[str] = ("doc_id", "text"), s
              .select("slot", F.get(names, F.col("owner").cast("int")).alias("shard")))
     packed = docs.select(F.struct("*").alias("doc"), F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int").alias("at"))
     return (packed.join(F.broadcast(table), F.col("at") == F.col("slot"))
-            .select("doc.*", F.struct("slot", "shard").alias(output)))
+            .select(*packed_columns(docs, output), F.struct("slot", "shard").alias(output)))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
