@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import parse_messages, utc_day, utc_hour, utc_month
-from voyagelog.operators.cohort_join import guid_tokens, mentions_contains
+from voyagelog.operators.cohort_join import guid_tokens
 from voyagelog.plans import archive, ingest, traffic
 from voyagelog.plans.journeys import mention_rows
 from voyagelog.session import scratch_path
@@ -15,7 +15,7 @@ GOOD = '{"context":{"user":{"guid":"g"}},"utcTimestamp":1}'
 
 def test_only_one_whole_object_is_a_message(spark):
     bad = [GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + " junk }", GOOD + "}", GOOD + "]}", '{"x":NaN}', "null", "1", "", " ", "[{}]", None,
-           GOOD[:-1]]
+           GOOD[:-1], GOOD + '],"x":[{"b":2}', GOOD + '],"all":[{"b":2}', GOOD + '],"closed":true} junk', GOOD + ',{"seal":"1"}]} junk']
     rows = [(x, False) for x in (GOOD, f"  {GOOD}\r", "{}")] + [(x, True) for x in bad]
     got = parse_messages(spark.createDataFrame(rows, "line string, want boolean"))
     assert got.where("is_corrupt IS DISTINCT FROM want").collect() == []
@@ -31,10 +31,8 @@ def test_many_keys_of_other_shapes(spark):
     lines = spark.range(300).select(F.lit("f").alias("file_path"), F.col("id").alias("line_no"),
                                     F.format_string('{"guid":%d}', F.col("id") * 7 + 100_000).alias("line"))
     keys = spark.range(0, 6000, 3).select((F.col("id") + 100_000).cast("string").alias("guid"))
-    few = mentions_contains(lines, keys)
-    got = mention_rows(lines, keys, contains_limit=10)
-    assert {r.line_no for r in got.collect()} == {r.line_no for r in few.collect()} and got.count() == few.count()
-    assert few.count() == 100
+    got = [r.line_no for r in mention_rows(lines, keys).collect()]
+    assert sorted(got) == [i for i in range(300) if i * 7 < 6000 and i * 7 % 3 == 0]
 
 
 def test_absurd_clocks_do_not_stop_reports(spark, sf0001):

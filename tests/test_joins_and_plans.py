@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from voyagelog.operators import cohort_join
+from voyagelog.operators import cohort_join, substring_join
 from voyagelog.plans import archive, journeys, lines, navigation, traffic
 from voyagelog.sources.archive import archive_lines, cohort_lines
 from voyagelog.sources.cohort import cohort_keys
@@ -34,10 +36,17 @@ def test_token_form_without_broadcast_gives_the_same_rows(spark, sf001):
         ids(cohort_join.mentions_token(lines_df, keys))
 
 
-def test_contains_form_refuses_large_key_sets(spark, sf001):
-    keys = cohort_keys(cohort_lines(spark, sf001))
-    with pytest.raises(ValueError):
-        cohort_join.mentions_contains(archive_lines(spark, sf001), keys, contains_limit=1)
+def test_keys_of_any_shape_match_brute_force(spark):
+    rng = random.Random(1)
+    text = lambda n: "".join(rng.choices('ab1.-"\\é\U0001F600\n ]^', k=n))
+    texts = [text(rng.randrange(60)) for _ in range(400)]
+    keys = {text(rng.randrange(1, 10)) for _ in range(300)} | {t[5:5 + rng.randrange(1, 20)] for t in texts[:60]}
+    lines_df = spark.createDataFrame([("f", i, t) for i, t in enumerate([*texts, None])], "file_path string, line_no long, line string")
+    keys_df = spark.createDataFrame([(k,) for k in [*keys, *keys, "", None]], "guid string")
+    got = substring_join.substring_matches(lines_df, keys_df)
+    assert sorted((r.line_no, r.key) for r in got.collect()) == sorted((i, k) for i, t in enumerate(texts) for k in keys if k and k in t)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):

@@ -125,14 +125,18 @@ def parse_messages(df: DataFrame, fields: Iterable[str] = CORE_FIELDS, line_col:
     """
     fields = list(dict.fromkeys(fields))
     tmp = "__msg"
-    # The parser stops behind the first value of a text. Inside a list that must end before the
-    # last field, a second object or anything else behind the first is seen too.
-    schema = T.StructType([T.StructField("all", T.ArrayType(message_schema(fields))), T.StructField("closed", T.BooleanType()),
-                           T.StructField(CORRUPT_COL, T.StringType())])
-    wrapped = F.concat(F.lit('{"all":['), F.col(line_col), F.lit('],"closed":true}'))
+    # The parser stops behind the first value of a text. Between two seals in a list, anything beside one object is seen
+    # too. A seal holds a hash of the line, so that no line can contain its own.
+    item = T.StructType([*message_schema(fields).fields, T.StructField("seal", T.StringType())])
+    schema = T.StructType([T.StructField("all", T.ArrayType(item)), T.StructField(CORRUPT_COL, T.StringType())])
+    seal = F.xxhash64(line_col).cast("string")
+    sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"all":['), sealed, F.lit(","), F.col(line_col), F.lit(","), sealed, F.lit("]}"))
     out = df.withColumn(tmp, F.from_json(wrapped, schema, JSON_OPTIONS))
-    single = (F.size(f"{tmp}.all") == 1) & F.col(f"{tmp}.closed") & F.col(f"{tmp}.{CORRUPT_COL}").isNull()
-    out = out.withColumn(tmp, F.when(single, F.get(f"{tmp}.all", F.lit(0))))
+    parts = F.col(f"{tmp}.all")
+    single = ((F.size(parts) == 3) & (F.get(parts, F.lit(0)).seal == seal) & (F.get(parts, F.lit(2)).seal == seal)
+              & F.col(f"{tmp}.{CORRUPT_COL}").isNull())
+    out = out.withColumn(tmp, F.when(single, F.get(parts, F.lit(1))))
     out = out.withColumn("is_corrupt", F.col(tmp).isNull())
     for name in fields:
         spec = FIELDS[name]

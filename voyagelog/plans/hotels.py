@@ -93,8 +93,8 @@ def search_position_performance(spark: SparkSession, root: str) -> DataFrame:
                      hotels.getField("listOfHotels").getField("hotelId").alias("hotels"))
              .where((F.size("hotels") > 0) & (F.col("action").isin("SEARCH", "VIEW_DETAIL") | F.col("confirms")))
              .dropDuplicates(["digest"])
-             .select("session_id", "ts_ms", "action", "confirms", "page_index", F.posexplode("hotels").alias("place", "hotel"))
-             .withColumn("hotel_id", F.col("hotel").try_cast("bigint")).where(F.col("hotel_id").isNotNull()).drop("hotel"))
+             .select("session_id", "ts_ms", "action", "confirms", "page_index", F.posexplode("hotels").alias("place", "hotel_id"))
+             .where(F.col("hotel_id").isNotNull()))
     shown = materialize(shown, "shown-hotels")
     last = (shown.where((F.col("action") == "VIEW_DETAIL") | F.col("confirms")).groupBy("session_id", "hotel_id")
             .agg(F.max(F.when(F.col("action") == "VIEW_DETAIL", F.col("ts_ms"))).alias("last_opened"),
@@ -114,7 +114,7 @@ l AS (
   SELECT json_extract_string(line, '$.context.sessionId') AS session_id, ts_ms, json_extract_string(line, '$.action') AS action,
     coalesce(contains(page_name, 'Confirmation'), false) AS confirms,
     TRY_CAST(json_extract_string(line, '$.entity.hotels.search.pageIndex') AS BIGINT) AS page_index,
-    CAST(h.key AS INTEGER) + 1 AS position, TRY_CAST(json_extract_string(h.value, '$.hotelId') AS BIGINT) AS hotel_id
+    CAST(h.key AS INTEGER) + 1 AS position, json_extract_string(h.value, '$.hotelId') AS hotel_id
   FROM dmsgs, json_each(dmsgs.line, '$.entity.hotels.listOfHotels') h WHERE ts_ms IS NOT NULL
 ),
 i AS (
