@@ -8,7 +8,7 @@ broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation, site_id, utc_day, utc_month
@@ -169,3 +169,36 @@ SELECT brand, domain, month, CAST(3 - grouping(brand) - grouping(domain) - group
   count(*) AS confirmations, count(DISTINCT guid) AS users
 FROM r GROUP BY ROLLUP (brand, domain, month)
 """
+
+
+DAY_MS = 86_400_000
+
+
+def booking_survival(spark: SparkSession, root: str) -> DataFrame:
+    """By whole days since their first message: the share of users who have not booked yet (Kaplan-Meier).
+
+    Users who have not booked count for as long as the archive covers them, so recent ones don't lower the share.
+    """
+    msgs = src.messages(spark, root, ["guid", "ts_ms", "page_name"], columns=["received_at"])
+    users = (msgs.where(F.col("guid").isNotNull() & F.col("ts_ms").isNotNull()).groupBy("guid")
+             .agg(F.min("ts_ms").alias("start"), F.min(F.when(F.col("page_name").contains("Confirmation"), F.col("ts_ms"))).alias("booked_at")))
+    until = load_table(spark, root, "ui_messages").agg(F.unix_millis(F.max("received_at"))).first()[0]
+    length = F.greatest(F.coalesce("booked_at", F.lit(until)) - F.col("start"), F.lit(0))
+    days = (users.groupBy(F.floor(length / DAY_MS).alias("day"))
+            .agg(F.count("booked_at").alias("booked"), F.count_if(F.col("booked_at").isNull()).alias("still_open")))
+    in_order = Window.orderBy("day")                    # a row for each day
+    left = F.sum(F.col("booked") + F.col("still_open")).over(Window.orderBy(F.desc("day")))
+    return (days.withColumn("at_risk", left)
+            .select("day", "at_risk", "booked", "still_open",
+                    F.product(1 - F.col("booked") / F.col("at_risk")).over(in_order).alias("share_unbooked")))
+
+
+BOOKING_SURVIVAL_SQL = f"""
+WITH {MESSAGES_CTE_SQL},
+u AS (SELECT guid, min(ts_ms) AS start, min(ts_ms) FILTER (WHERE contains(page_name, 'Confirmation')) AS booked_at
+      FROM msgs WHERE is_object AND guid IS NOT NULL AND ts_ms IS NOT NULL GROUP BY guid),
+d AS (SELECT greatest(coalesce(booked_at, (SELECT epoch_ms(max(received_at)) FROM ui_messages)) - start, 0) // {DAY_MS} AS day,
+        count(booked_at) AS booked, count(*) - count(booked_at) AS still_open FROM u GROUP BY 1),
+r AS (SELECT *, sum(booked + still_open) OVER (ORDER BY day DESC) AS at_risk FROM d)
+SELECT day, CAST(at_risk AS BIGINT) AS at_risk, booked, still_open, product(1 - booked / at_risk) OVER (ORDER BY day) AS share_unbooked FROM r
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voyagelog.functions.messages import MESSAGES_CTE_SQL, is_confirmation, site_id, sub_parse, utc_day
+from voyagelog.operators.asof import latest_before
+from voyagelog.operators.membership import keep_possible
 from voyagelog.plans.travel import DISTINCT_MSGS_CTE_SQL, DUCK_CHECKIN, parse_checkin, search_region
 from voyagelog.session import load_table, materialize
 from voyagelog.sources import archive as src
@@ -15,6 +17,9 @@ from voyagelog.sources import archive as src
 BOOKED_ENTITY = (
     "hotels struct<listOfHotels:array<struct<hotelId:string,checkInDate:string,lengthOfStay:string,"
     "mostEconomicalRoomAvailable:struct<totalPrice:struct<currency:string,amount:string>>>>>")
+OFFERED_ENTITY = (
+    "hotels struct<listOfHotels:array<struct<hotelId:string,checkInDate:string,lengthOfStay:string,"
+    "mostEconomicalRoomAvailable:struct<averagePrice:struct<currency:string,amount:string>>>>>")
 RANKED_ENTITY = "hotels struct<search:struct<pageIndex:string>,listOfHotels:array<struct<hotelId:string>>>"
 
 # Page of a confirmation that is only sent again.
@@ -76,6 +81,77 @@ WHERE rn = 1
 """
 
 
+# ------------------------------------------------------------------ price changes
+
+def price_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Every hotel with a nightly price in a user's message, with its ``place`` on the page from 0."""
+    msgs = src.messages(spark, root, ["session_id", "ts_ms", "guid", "page_name", "domain", "action", "entity_raw"], columns=[])
+    listed = sub_parse(F.col("entity_raw"), OFFERED_ENTITY).getField("hotels").getField("listOfHotels")
+    price = F.col("hotel.mostEconomicalRoomAvailable.averagePrice")
+    return (msgs.where(F.col("guid").isNotNull() & F.col("ts_ms").isNotNull())
+            .select("session_id", "ts_ms", "guid", "page_name", "domain", "action", "line", F.posexplode(listed).alias("place", "hotel"))
+            .select("session_id", "ts_ms", "guid", "page_name", "domain", "action", "line", "place",
+                    F.col("hotel.hotelId").try_cast("bigint").alias("hotel_id"), price.getField("currency").alias("currency"),
+                    price.getField("amount").try_cast("double").alias("price"),
+                    F.struct("hotel.checkInDate", "hotel.lengthOfStay").alias("stay"))
+            .where(F.col("hotel_id").isNotNull() & F.col("currency").isNotNull() & F.col("price").isNotNull()))
+
+
+def booking_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly price of every booked hotel next to the last price that its user was shown for it before.
+
+    A quote counts if it is for the same user, hotel and currency, from a search or the hotel's page. Of
+    several at one moment, one for the same stay goes first, then the cheapest. Without a quote its columns are null.
+    """
+    offers = price_offers(spark, root)
+    keys, booking = ["guid", "hotel_id", "currency"], ["session_id", "guid", "hotel_id"]
+    page = F.col("page_name")
+    first = F.struct(F.col("ts_ms").alias("booked_ts"), "line", "currency", F.col("price").alias("booked_price"), F.col("stay").alias("booked_stay"))
+    booked = materialize(offers.where((F.col("place") == 0) & (F.col("domain") == "HOTEL") & F.col("session_id").isNotNull()
+                                      & is_confirmation(page) & ~is_confirmation(page, RESENT))
+                         .groupBy(*booking).agg(F.min(first).alias("first")).select(*booking, "first.*").drop("line"), "hotel-bookings")
+    shown = offers.where(F.col("action").isin("SEARCH", "VIEW_DETAIL")).select(*keys, "ts_ms", "price", "stay")
+    # Most hotels shown were never booked by that user.
+    quotes = materialize(keep_possible(shown, F.struct("guid", "hotel_id"), booked, F.struct("guid", "hotel_id")).distinct(), "hotel-quotes")
+    latest = latest_before(booked, quotes, keys, "booked_ts", "ts_ms", "quoted_ts")
+    same_stay = F.coalesce((F.col("booked_stay.checkInDate") == F.col("stay.checkInDate"))
+                           & (F.col("booked_stay.lengthOfStay") == F.col("stay.lengthOfStay")), F.lit(False))
+    best = (latest.join(quotes.withColumnRenamed("ts_ms", "quoted_ts"), [*keys, "quoted_ts"])
+            .groupBy(*booking).agg(F.min(F.struct((~same_stay).alias("other_stay"), F.col("price").alias("quoted_price"))).alias("best")))
+    return (latest.join(best, booking, "left")
+            .select(*booking, "booked_ts", "currency", "booked_price", "quoted_ts", "best.quoted_price", (~F.col("best.other_stay")).alias("same_stay"),
+                    F.try_divide("booked_price", "best.quoted_price").alias("ratio"))
+            .select(*booking, "booked_ts", "currency", "booked_price", "quoted_ts", "quoted_price", "same_stay", (F.col("ratio") - 1).alias("change")))
+
+
+BOOKING_PRICE_CHANGE_SQL = f"""
+WITH {MESSAGES_CTE_SQL},
+o AS (
+  SELECT line, guid, ts_ms, page_name, json_extract_string(line, '$.context.sessionId') AS session_id,
+    json_extract_string(line, '$.domain') AS domain, json_extract_string(line, '$.action') AS action, CAST(h.key AS INTEGER) AS place,
+    TRY_CAST(json_extract_string(h.value, '$.hotelId') AS BIGINT) AS hotel_id,
+    json_extract_string(h.value, '$.mostEconomicalRoomAvailable.averagePrice.currency') AS currency,
+    TRY_CAST(json_extract_string(h.value, '$.mostEconomicalRoomAvailable.averagePrice.amount') AS DOUBLE) AS price,
+    json_extract_string(h.value, '$.checkInDate') AS check_in, json_extract_string(h.value, '$.lengthOfStay') AS nights
+  FROM msgs, json_each(msgs.line, '$.entity.hotels.listOfHotels') h WHERE is_object AND guid IS NOT NULL AND ts_ms IS NOT NULL
+),
+offers AS (SELECT * FROM o WHERE hotel_id IS NOT NULL AND currency IS NOT NULL AND price IS NOT NULL),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY session_id, guid, hotel_id ORDER BY ts_ms, line) AS n FROM offers
+  WHERE place = 0 AND domain = 'HOTEL' AND session_id IS NOT NULL AND contains(page_name, 'Confirmation') AND NOT contains(page_name, 'ConfirmationResend')
+),
+q AS (
+  SELECT b.session_id, b.guid, b.hotel_id, b.ts_ms AS booked_ts, b.currency, b.price AS booked_price, s.ts_ms AS quoted_ts, s.price AS quoted_price,
+    CASE WHEN s.ts_ms IS NOT NULL THEN coalesce(b.check_in = s.check_in AND b.nights = s.nights, false) END AS same_stay
+  FROM b LEFT JOIN offers s ON b.guid = s.guid AND b.hotel_id = s.hotel_id AND b.currency = s.currency AND s.ts_ms < b.ts_ms
+    AND s.action IN ('SEARCH', 'VIEW_DETAIL')
+  WHERE b.n = 1
+  QUALIFY row_number() OVER (PARTITION BY b.session_id, b.guid, b.hotel_id ORDER BY s.ts_ms DESC NULLS LAST, same_stay DESC, s.price) = 1
+)
+SELECT *, CASE WHEN quoted_price <> 0 THEN booked_price / quoted_price - 1 END AS change FROM q
+"""
+
+
 # ------------------------------------------------------------------ search ranking
 
 def search_position_performance(spark: SparkSession, root: str) -> DataFrame:
