@@ -141,6 +141,13 @@ def test_bands_are_added_up_before_they_move(spark):
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_shingles_begin_with_whole_characters(spark):
+    line = "ab\U0001F600cdefgh\U0001F600\U0001F601ij"
+    wanted = spark.createDataFrame([(x,) for x in _shingles(line)], "s string").selectExpr("xxhash64(s) h").collect()
+    got = spark.createDataFrame([(line,)], "line string").select(D.shingles("line").alias("h")).first().h
+    assert sorted(got) == sorted(r.h for r in wanted)
+
+
 def test_similar_lines_of_any_length_meet(spark):
     rng = random.Random(9)
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
