@@ -130,3 +130,27 @@ def test_a_column_named_like_the_result_is_replaced(spark):
     for name, add in (("mix", M.mix_sources), ("placement", R.place_documents), ("licenses", C.scan_licenses)):
         got = add(docs.withColumnRenamed("Mix", name))
         assert got.columns == ["doc_id", "text", "source", name] and dict(got.dtypes)[name].startswith("struct")
+
+
+def test_extra_copies_follow_the_ranking(spark):
+    # Made-up documents of two sources, sized from 1 to 40 words.
+    rng = random.Random(11)
+    rows = [(i, "w " * rng.randint(1, 40), rng.choice("ab")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    key = F.xxhash64(F.lit(M.SEED), "doc_id", "text")
+    mixed = M.mix_sources(docs, weights=(3.0, 2.0), share=1.2).select("doc_id", "source", "mix.*", F.xxhash64(key).alias("draw")).collect()
+    for source in "ab":
+        own = [r for r in mixed if r.source == source]
+        expected = own[0].target / own[0].source_size
+        whole, part = int(expected), expected % 1
+        chance = {r.doc_id: (((r.draw % 2**64) >> 12) + 0.5) / 2**52 for r in own}
+        ranking = sorted(own, key=lambda r: chance[r.doc_id] / (1 - chance[r.doc_id]) * (1 - part) / part)
+        left, front = own[0].target - whole * own[0].source_size, []
+        while ranking and ranking[0].size <= left:
+            left -= ranking[0].size
+            front.append(ranking.pop(0).doc_id)
+        extra = {r.doc_id for r in own if r.copies == whole + 1}
+        assert {r.copies for r in own} <= {whole, whole + 1} and set(front) <= extra
+        closing = [r for r in ranking if r.doc_id in extra]
+        best = min(abs(r.size - left) for r in ranking)
+        assert [abs(r.size - left) for r in closing] == ([best] if best < left else [])
