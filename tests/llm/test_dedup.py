@@ -60,6 +60,13 @@ def test_all_close_fingerprints_are_found(spark):
     assert got == {frozenset((a, b)) for a in prints for b in prints if a < b and near(a, b)}
 
 
+def test_comparing_fingerprints_sends_no_table_to_every_task(spark, tmp_path, capsys):
+    spark.range(100).toDF("fingerprint").write.parquet(str(tmp_path / "prints"))
+    S.close_fingerprints(spark.read.parquet(str(tmp_path / "prints"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_document_groups_equal_brute_force(spark, odd_docs, no_docs):
     rng = random.Random(5)
     texts = [prose(rng, words=150) for _ in range(12)]

@@ -83,7 +83,8 @@ def close_fingerprints(prints: DataFrame, column: str = "fingerprint") -> DataFr
     right = keyed.where(whole | is_set).select(key.alias("key"), F.col("fp").alias("b"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
     ordered = (F.col("key") < F.lit(64 << HALF)) | (F.col("a") < F.col("b"))
-    return left.join(right.withColumnRenamed("key", "key_b"), (F.col("key") == F.col("key_b")) & near & ordered).select("a", "b")
+    # Each fingerprint makes dozens of rows, which size estimates don't see. They are too many to send to every task.
+    return left.hint("merge").join(right.withColumnRenamed("key", "key_b"), (F.col("key") == F.col("key_b")) & near & ordered).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
