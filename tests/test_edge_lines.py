@@ -7,6 +7,8 @@ timestamps, a lower-case page name and a truncated line.
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,16 @@ def test_paths_in_time_then_text_order(spark, edge):
     assert got["u-b"] == by_no[4]
 
 
+def test_ranking_deals_out_long_paths_by_their_beginning(spark, capsys):
+    rng = random.Random(3)
+    counted = [(rng.randrange(1, 4), rng.choice(["", "é", "b" * paths.BEGINNING]) + "".join(rng.choices("abz\n", k=rng.randrange(9)))) for _ in range(300)]
+    ranked = paths.rank_by_count(spark.createDataFrame(counted, "n long, path string").repartition(7))
+    assert [tuple(r) for r in ranked.collect()] == sorted(counted, key=lambda x: (-x[0], x[1].encode()))
+    ranked.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "rangepartitioning" in line]
+    assert dealt and all("substring(path#" in line and ", path#" not in line for line in dealt)
+
+
 def test_export_groups(spark, edge):
     keys = spark.createDataFrame([("u-a",)], "guid string")
     msgs = parse_messages(mention_rows(edge, keys), ["guid"], keep_corrupt=False)
