@@ -106,6 +106,17 @@ def test_ranking_deals_out_long_paths_by_their_beginning(spark, capsys):
     assert dealt and all("substring(path#" in line and ", path#" not in line for line in dealt)
 
 
+def test_page_paths_hold_whole_lines_for_one_moment_only(spark, capsys):
+    rng = random.Random(4)
+    rows = [(rng.choice("ab"), rng.randrange(5), f"line {i}", rng.choice(["x", "y", None])) for i in range(60)]
+    found = paths.path_per_key(spark.createDataFrame(rows, "guid string, ts_ms long, line string, page_name string"), value="page_name")
+    ordered = sorted(rows, key=lambda x: x[1:3])
+    assert {r.guid: r.path for r in found.collect()} == {g: "\n".join(x[3] or "" for x in ordered if x[0] == g) for g in "ab"}
+    found.explain()
+    holding = [x for x in capsys.readouterr().out.splitlines() if "collect_list(" in x and "line#" in x]
+    assert holding and all("ts_ms#" in x.split("functions=")[0] for x in holding)
+
+
 def test_export_groups(spark, edge):
     keys = spark.createDataFrame([("u-a",)], "guid string")
     msgs = parse_messages(mention_rows(edge, keys), ["guid"], keep_corrupt=False)
