@@ -28,7 +28,7 @@ from voyagelog.operators.ordering import dense_ids
 from voyagelog.operators.paths import number_steps
 from voyagelog.plans.navigation import session_messages
 from voyagelog.plans.travel import listings
-from voyagelog.session import ensure_checkpoint_dir, load_table
+from voyagelog.session import ensure_checkpoint_dir, load_table, materialize
 from voyagelog.sources import archive as src
 
 HELD_OUT_PREFIXES = ("0", "1", "2")
@@ -89,7 +89,7 @@ def session_features(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Score held-out sessions with the probability that the visit ends in a booking."""
-    data = session_features(spark, root)
+    data = materialize(session_features(spark, root), "session-features")
     model = _classifier(["n_first", "span"]).fit(data.where(~F.col("held_out")))
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select("session_id", vector_to_array("probability")[1].alias("score"))
