@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from voyagelog.functions.messages import parse_messages
+from voyagelog.functions.messages import may_hold, parse_messages
 from voyagelog.operators import cohort_join, lines as line_ops, paths
 from voyagelog.plans.journeys import converted_users_of, mention_rows
 
@@ -117,6 +117,13 @@ def test_page_paths_hold_whole_lines_for_one_moment_only(spark, capsys):
     assert holding and all("ts_ms#" in x.split("functions=")[0] for x in holding)
 
 
+def test_lines_that_may_hold_a_word_are_told_without_parsing(spark):
+    # Made-up lines: the word as it is, written with an escape, in other case, and not at all.
+    lines = ['{"p":"a.Confirmation"}', '{"p":"a.\\u0043onfirmation"}', '{"p":"a.confirmation"}', "{}"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert [r.line for r in df.where(may_hold("Confirmation", "Checkout")).collect()] == lines[:2]
+
+
 def test_export_groups(spark, edge):
     keys = spark.createDataFrame([("u-a",)], "guid string")
     msgs = parse_messages(mention_rows(edge, keys), ["guid"], keep_corrupt=False)
