@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voyagelog.functions.messages import is_confirmation, parse_messages, sub_parse
+from voyagelog.functions.messages import CONFIRMATION, is_confirmation, may_hold, parse_messages, sub_parse
 from voyagelog.plans.hotels import RANKED_ENTITY, RESENT
 from voyagelog.session import read_or_empty
 from voyagelog.streaming.jobs import _file_sink, archive_stream
@@ -47,16 +47,17 @@ def stream_booking_searches(spark: SparkSession, source_dir: str, sink_dir: str,
     A search is held until no booking of the next day can arrive any more, and a booking until no earlier
     search can. Read the result with :func:`booking_searches`.
     """
-    msgs = hotel_messages(archive_stream(spark, source_dir))
-    booked = (booked_hotels(msgs).withColumn("booked_at", F.timestamp_millis("booked_ts")).withWatermark("booked_at", LATENESS)
+    rows = archive_stream(spark, source_dir)
+    confirmations = hotel_messages(rows.where(may_hold(CONFIRMATION)))
+    booked = (booked_hotels(confirmations).withColumn("booked_at", F.timestamp_millis("booked_ts")).withWatermark("booked_at", LATENESS)
               .dropDuplicates(["session_id", "guid", "hotel_id", "booked_ts", "booked_at"]))
-    shown = (msgs.where(F.col("action") == "SEARCH")
+    shown = (hotel_messages(rows.where(may_hold("SEARCH"))).where(F.col("action") == "SEARCH")
              .select(F.col("guid").alias("searcher"), F.explode(F.array_distinct("hotels")).alias("shown_id"), F.col("ts_ms").alias("search_ts"),
                      F.timestamp_millis("ts_ms").alias("searched_at"), "digest").withWatermark("searched_at", LATENESS))
     day_before = (F.col("searched_at") < F.col("booked_at")) & (F.col("searched_at") >= F.col("booked_at") - F.expr("INTERVAL 1 DAY"))
     credits = (booked.join(shown, (F.col("guid") == F.col("searcher")) & (F.col("hotel_id") == F.col("shown_id")) & day_before)
                .select("session_id", "guid", "hotel_id", "booked_ts", "search_ts", "digest"))
-    bookings = booked_hotels(hotel_messages(archive_stream(spark, source_dir)))
+    bookings = booked_hotels(confirmations)
     return [_file_sink(bookings, os.path.join(sink_dir, "bookings"), os.path.join(checkpoint_dir, "bookings"), trigger),
             _file_sink(credits, os.path.join(sink_dir, "credits"), os.path.join(checkpoint_dir, "credits"), trigger)]
 
