@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +27,8 @@ PARTS = ["a", "The", "b's", " ", "  ", "\n", "\n\n", "\t", "\x85", "\xa0", "1",
 def test_ids_by_piece_equal_those_of_the_whole_text(tokenizers, file, split, spell):
     cache, rng = tokens.PieceCache(os.path.join(tokenizers, file), split, spell), random.Random(1)
     letters = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJ", k=rng.randrange(1, 30))) for _ in range(3000)]
-    for text in [prose(rng), " ".join(letters), ", ".join(letters), "\n".join(letters),
+    accents = ["".join(rng.choices("aeinrstAEÀÉÖØßàäçéíñóöøúüýÿ", k=rng.randrange(1, 20))) for _ in range(3000)]
+    for text in [prose(rng), " ".join(accents), " ".join(map(chr, range(1, 0x250))), " ".join(letters), ", ".join(letters), "\n".join(letters),
                  *("".join(rng.choices(PARTS, k=rng.randrange(14))) for _ in range(3000))]:
         ids = np.frombuffer(cache.ids([text])[0], "<u4").tolist()
         assert ids == cache.tokenizer.encode(text, add_special_tokens=False).ids, text
@@ -70,6 +72,17 @@ def test_cuts_are_the_cheapest():
         assert found == cost[len(places) - 1] and cuts[0] == 0 and cuts[-1] == places[-1]
 
 
+def test_sentences_are_told_by_the_pieces_of_a_text(tokenizers):
+    cache, rng = tokens.PieceCache(os.path.join(tokenizers, P.TOKENIZER), tokens.split_at_spaces, tokens.in_lower_case), random.Random(4)
+    texts = ["", "a.", "a. ", "a.\n", "\n\na", "a  b.  c\n.\n", "x <|endoftext|> b. c\nd", prose(rng),
+             *("".join(rng.choices([*PARTS, ". ", "? "], k=rng.randrange(14))) for _ in range(1000))]
+    wanted = []
+    for text in texts:
+        sentences = [len(x) // 4 for x in cache.ids(re.split(r"(?<=[.!?])[ \n]+|\n+", text))]
+        wanted.append((cache.ids([text])[0], set(np.cumsum(sentences)[:-1].tolist())))
+    assert [(ids, set(ends)) for ids, ends in (P.sentence_ids(cache, x) for x in texts)] == wanted
+
+
 def test_every_token_lies_in_one_piece(spark, odd_docs, no_docs, tokenizers, monkeypatch):
     monkeypatch.setattr(P, "BLOCK", 1 << 15)
     rng = random.Random(3)

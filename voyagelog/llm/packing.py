@@ -18,6 +18,7 @@ import re
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voyagelog.llm.tokens import in_lower_case, piece_cache, split_at_spaces
+from voyagelog.llm.tokens import PieceCache, in_lower_case, piece_cache, split_at_spaces
 from voyagelog.session import load_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -39,6 +40,8 @@ BLOCK = 1 << 20
 AGAIN = 8
 
 _SENTENCE_END = re.compile(r"(?<=[.!?])[ \n]+|\n+")
+#: Last characters of the pieces behind which a sentence ends.
+_STOPS = frozenset(".!?\n")
 
 
 def padding(length: int, full: int = LENGTH) -> int:
@@ -82,6 +85,17 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, full: int = LENGTH) -
     return chosen[::-1]
 
 
+def sentence_ids(cache: PieceCache, text: str) -> tuple[bytes, list[int]]:
+    """Token ids of a text, and how many of them stand before the end of each sentence but the last."""
+    if cache.special.search(text):
+        sentences = cache.ids(_SENTENCE_END.split(text))
+        return b"".join(sentences), [x // 4 for x in accumulate(map(len, sentences[:-1]))]
+    pieces = text.replace("\n", " \n ").split(" ")
+    found = cache.ids_by_piece(pieces)
+    before = list(accumulate(map(len, found)))
+    return b"".join(found), [x // 4 for piece, x in zip(pieces[:-1], before, strict=False) if piece[-1:] in _STOPS]
+
+
 class _Stream:
     """The documents of a task that aren't packed yet."""
 
@@ -93,20 +107,20 @@ class _Stream:
         self.places: list[int] = [0]
         self.penalties: list[int] = [0]
 
-    def add(self, key, sentences: list[bytes]) -> None:
-        at = len(self.ids) // 4
-        begin = at
-        sentences[-1] += END_ID.to_bytes(4, "little")
-        for sentence in sentences:
-            end = at + len(sentence) // 4
-            for inside in range(at + STEP, end, STEP):
-                self.places.append(inside)
-                self.penalties.append(INSIDE_PENALTY)
+    def add(self, key, ids: bytes, sentence_ends: list[int]) -> None:
+        begin = at = len(self.ids) // 4
+        self.ids += ids
+        self.ids += END_ID.to_bytes(4, "little")
+        for end in (*sentence_ends, len(ids) // 4 + 1):
+            end += begin
             if end > at:
+                if end > at + STEP:
+                    inside = range(at + STEP, end, STEP)
+                    self.places += inside
+                    self.penalties += [INSIDE_PENALTY] * len(inside)
                 self.places.append(end)
                 self.penalties.append(SENTENCE_PENALTY)
-            self.ids += sentence
-            at = end
+                at = end
         self.penalties[-1] = 0
         self.keys.append(key)
         self.lengths.append(at - begin)
@@ -166,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
         for batch in batches:
             key = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                stream.add(doc, cache.ids(_SENTENCE_END.split(text.as_py() or "")))
+                stream.add(doc, *sentence_ids(cache, text.as_py() or ""))
                 if len(stream.ids) >= 4 * BLOCK:
                     yield packed(last=False)
         if stream.keys:
