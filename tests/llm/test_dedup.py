@@ -135,6 +135,14 @@ def test_near_copies_are_found_among_lines_that_share_a_passage(spark):
     assert {r.id: r.first.id for r in got} == {i: i % 1000 for i, _ in rows}
 
 
+def test_shingles_of_a_line_stay_together_while_they_are_ranked(spark):
+    texts = spark.createDataFrame([(i, f"a line with a shared passage {i}", 23) for i in range(6)], "member long, line string, n int")
+    rare = D.rare_shingles(texts)
+    plan = rare._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(shingle" not in plan and plan.count("hashpartitioning(member") == 1
+    assert {r.member for r in rare.collect()} == set(range(6))
+
+
 def test_lines_that_repeat_themselves_are_alike(spark):
     rows = [(1, "* " * 40), (2, "* " * 100), (3, "One sentence, over and over. " * 25), (4, "One sentence, over and over. " * 40)]
     got = D.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
