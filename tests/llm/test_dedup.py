@@ -163,6 +163,20 @@ def test_shingles_begin_with_whole_characters(spark):
     assert sorted(got) == sorted(r.h for r in wanted)
 
 
+def test_shingles_are_the_same_however_they_are_cut(spark):
+    plain = "of one-byte characters, which are cut as bytes"
+    rows = [("ab",), (plain[:8],), (plain,), (plain + "é",)]
+    short, least, cut_as_bytes, cut_as_text = (r.h for r in spark.createDataFrame(rows, "line string").select(D.shingles("line").alias("h")).collect())
+    assert len(short) == len(least) == 1 and least[0] == cut_as_bytes[0]
+    assert len(cut_as_bytes) == len(plain) - 7 and cut_as_text[:-1] == cut_as_bytes
+
+
+def test_a_text_is_hashed_once_for_all_its_lines(spark):
+    docs = spark.createDataFrame([(1, "one\ntwo")], "doc_id long, text string")
+    plan = D.document_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate ") < plan.index("xxhash64(text")
+
+
 def test_similar_lines_of_any_length_meet(spark):
     rng = random.Random(9)
     letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
